@@ -1,0 +1,26 @@
+"""Joins against small dimension tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a dimension table may have to be broadcast by hint.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def has_at_most(rows: DataFrame, max_rows: int) -> bool:
+    """Whether ``rows`` holds at most ``max_rows`` rows.
+
+    Reads at most ``max_rows + 1`` rows, so the check stays cheap on a big table.
+    """
+    return rows.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_bounded(rows: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``rows`` for broadcast when it has at most ``max_rows`` rows.
+
+    Beyond the bound the table is returned unmarked, and Spark's planner and
+    adaptive execution choose the join (a sort-merge join on the key).
+    """
+    return F.broadcast(rows) if has_at_most(rows, max_rows) else rows
