@@ -113,23 +113,66 @@ def night_counts_both_readings(flights: DataFrame) -> DataFrame:
     )
 
 
-def both_reports(flights: DataFrame, airports: DataFrame, k: int = REPORT_SIZE) -> tuple[DataFrame, DataFrame]:
-    """The union and join reports from one shared aggregate (one scan, one shuffle)."""
+def both_reports(flights: DataFrame, airports: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
+    """Both reports from one scan and one shuffle: ``(report, code, airport, movements)``.
+
+    Each code's counts become one ``union`` row and one ``join`` row (the
+    latter only with both kinds of movement); a single name lookup follows,
+    then each report keeps its own top ``k``: the union form by rows
+    (movements, code, name; unlisted codes dropped), the join form by codes
+    (movements, code; every name of a code kept, a null one for unlisted
+    codes). Producing both rows from one projection keeps the two reports on
+    one aggregate, which two separate branches would each recompute.
+    """
     counts = night_counts_both_readings(flights)
-    union_counts = counts.where(F.col("union_movements") > 0).select(
-        "code", F.col("union_movements").alias("movements")
-    )
-    pairs = counts.where((F.col("departures") > 0) & (F.col("arrivals") > 0)).select(
-        "code", (F.col("departures") + F.col("arrivals")).alias("movements")
+    both_kinds = (F.col("departures") > 0) & (F.col("arrivals") > 0)
+    rows = counts.select(
+        F.inline(
+            F.array(
+                F.struct(
+                    F.lit("union").alias("report"),
+                    F.col("code"),
+                    F.col("union_movements").alias("movements"),
+                ),
+                F.struct(
+                    F.lit("join").alias("report"),
+                    F.col("code"),
+                    F.when(both_kinds, F.col("departures") + F.col("arrivals"))
+                    .otherwise(F.lit(0).cast("bigint"))
+                    .alias("movements"),
+                ),
+            )
+        )
+    ).where(F.col("movements") > 0)
+    names = broadcast_if_bounded(airports.select("iata", "airport"))
+    named = rows.join(names, rows["code"] == names["iata"], "left")
+    union_form = F.col("report") == "union"
+    named = named.where(~union_form | F.col("iata").isNotNull())
+    by_row = Window.partitionBy("report").orderBy(*union_order())
+    by_code = Window.partitionBy("report").orderBy(*join_order())
+    ranked = named.select(
+        "report",
+        "code",
+        "airport",
+        "movements",
+        F.row_number().over(by_row).alias("row_rank"),
+        F.dense_rank().over(by_code).alias("code_rank"),
     )
-    return union_report_from_counts(union_counts, airports, k), join_report_from_pairs(pairs, airports, k)
+    keep = F.when(union_form, F.col("row_rank") <= k).otherwise(F.col("code_rank") <= k)
+    return ranked.where(keep).select("report", "code", "airport", "movements")
 
 
-def report_differences(union: DataFrame, join: DataFrame) -> DataFrame:
-    """Per code present in either report, its movements under each (null where absent)."""
-    u = union.groupBy("code").agg(F.max("movements").alias("union_movements"))
-    j = join.groupBy("code").agg(F.max("movements").alias("join_movements"))
-    return u.join(j, "code", "full_outer").select("code", "union_movements", "join_movements")
+def report_differences(reports: DataFrame) -> DataFrame:
+    """Per code present in either report, its movements under each (null where absent).
+
+    ``reports`` is the output of :func:`both_reports`; a code named twice in a
+    report carries the same count both times.
+    """
+    report = F.col("report")
+    return reports.groupBy("code").agg(
+        F.max(F.when(report == "union", F.col("movements"))).alias("union_movements"),
+        F.max(F.when(report == "join", F.col("movements"))).alias("join_movements"),
+    )
 
 
 def approx_top_airports(
@@ -219,16 +262,13 @@ def night_airports_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def night_airports_both_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both reports from one job over the same summer flights, labelled by ``report``."""
-    union, join = both_reports(read_movement_flights(spark, tables_dir), read_airports(spark, tables_dir))
-    return union.select(F.lit("union").alias("report"), "*").unionByName(
-        join.select(F.lit("join").alias("report"), "*")
-    )
+    return both_reports(read_movement_flights(spark, tables_dir), read_airports(spark, tables_dir))
 
 
 def night_report_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each code of either report with its movements under both, showing disagreements."""
-    union, join = both_reports(read_movement_flights(spark, tables_dir), read_airports(spark, tables_dir))
-    return report_differences(union, join)
+    reports = both_reports(read_movement_flights(spark, tables_dir), read_airports(spark, tables_dir))
+    return report_differences(reports)
 
 
 def approx_night_airports_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
