@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightdeck.operators import delays as D
+from flightdeck.plans.sql_text import delay
 from flightdeck.sources import delivered as S
 from flightdeck.sources.airports import airport_names
 from flightdeck.sources.sinks import write_key_value_text
@@ -70,3 +71,23 @@ def sink_key_value_text(spark: SparkSession, tables_dir: str, output_path: str |
     write_key_value_text(subtotals, "month", "carrier_total", path)
     return spark.read.text(path).withColumnRenamed("value", "line")
 
+
+
+_LINE_TEXT = "regexp_replace(line, '\\r$', '')"
+DATA_LINE_FIELDS_SQL = f"""
+SELECT file_name, byte_offset, string_split({_LINE_TEXT}, ',') AS f
+FROM flight_lines WHERE byte_offset <> 0 AND {_LINE_TEXT} <> ''"""
+
+SPLIT_LINES_SQL = f"SELECT file_name, byte_offset, string_split({_LINE_TEXT}, ',') AS fields FROM flight_lines"
+LINES_AFTER_FIRST_SQL = "SELECT file_name, byte_offset, line FROM flight_lines WHERE byte_offset <> 0"
+FLIGHT_COLUMNS_FROM_LINES_SQL = (
+    "SELECT file_name, "
+    + ", ".join(f"nullif(f[{i + 1}], '') AS {name}" for i, name in enumerate(S.FLIGHT_COLUMNS))
+    + f" FROM ({DATA_LINE_FIELDS_SQL})"
+)
+AIRPORT_NAMES_SQL = "SELECT iata, airport FROM airport_records"
+LINE_DELAYS_SQL = f"""
+SELECT file_name, byte_offset, CAST(f[2] AS INTEGER) AS month, coalesce(f[9], '') AS carrier,
+       {delay('f[15]')} AS delay
+FROM ({DATA_LINE_FIELDS_SQL})"""
+KEY_VALUE_LINES_SQL = "SELECT CAST(month AS VARCHAR) || chr(9) || carrier_total AS line FROM delay_subtotals"
