@@ -31,18 +31,26 @@ def _col(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+ASCII_DIGITS = "0123456789"
+
+
+def _all_ascii_digits(v: Column) -> Column:
+    # Removing every ASCII digit leaves nothing; cheaper per row than a regex.
+    return (F.length(v) > 0) & (F.translate(v, ASCII_DIGITS, "") == "")
+
+
 def is_ascii_digits(value: Column | str) -> Column:
     """True when the text has at least one character and all are ASCII digits.
 
     Null and empty text give false, never null.
     """
-    return F.coalesce(_col(value).rlike(DIGITS_PATTERN), F.lit(False))
+    return F.coalesce(_all_ascii_digits(_col(value)), F.lit(False))
 
 
 def digits_to_int(value: Column | str) -> Column:
     """The integer of an all-digit text within 32-bit range, else null."""
     v = _col(value)
-    return F.when(v.rlike(DIGITS_PATTERN), v.try_cast("int"))
+    return F.when(_all_ascii_digits(v), v.try_cast("int"))
 
 
 def parse_delay(value: Column | str) -> Column:
@@ -84,7 +92,7 @@ def parse_int_strict(value: Column | str, what: str = "value") -> Column:
 def parse_whole_number(value: Column | str, what: str = "value") -> Column:
     """A non-negative whole number as a 64-bit integer; anything else fails the job."""
     v = _col(value)
-    parsed = F.when(v.rlike(DIGITS_PATTERN), v.try_cast("bigint"))
+    parsed = F.when(_all_ascii_digits(v), v.try_cast("bigint"))
     failure = F.raise_error(F.concat(F.lit(f"{what} is not a whole number: '"), v, F.lit("'")))
     return F.coalesce(parsed, failure)
 

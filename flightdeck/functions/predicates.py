@@ -22,7 +22,13 @@ def _col(value: Column | str) -> Column:
 
 
 def in_range(value: Column | str, low: int, high: int) -> Column:
-    """``low <= value <= high``."""
+    """``low <= value <= high``.
+
+    Short integer ranges (such as months) become one ``IN`` list, so the value
+    is computed once per row rather than once per bound.
+    """
+    if high - low < 16:
+        return _col(value).isin(list(range(low, high + 1)))
     return _col(value).between(low, high)
 
 
