@@ -95,6 +95,32 @@ def night_movements(
     )
 
 
+def union_night_halves(
+    flights: DataFrame,
+    column: str = "DepTime",
+    read_time: TimeReader = strict_time,
+    start: int = NIGHT_START,
+    end: int = NIGHT_END,
+) -> DataFrame:
+    """Records at or after ``start`` plus records at or before ``end``, as a bag union.
+
+    For a window that wraps midnight the halves are disjoint, so this equals
+    the one-pass window filter; it is kept for callers composing one-sided
+    filters, and costs two reads of the input.
+    """
+    time = read_time(column)
+    return flights.where(time >= start).unionByName(flights.where(time <= end))
+
+
+def union_movements(flights: DataFrame, read_time: TimeReader = strict_time) -> DataFrame:
+    """Summer night departures ``(kind, code)`` at origins plus arrivals at destinations.
+
+    A bag union: a flight can give one row of each kind, and repeats count.
+    Built from one scan with :func:`night_movements`.
+    """
+    return night_movements(flights, read_time)
+
+
 def count_movements(movements: DataFrame) -> DataFrame:
     """``(code, movements)``: the number of movements per code."""
     return movements.groupBy("code").agg(F.count(F.lit(1)).alias("movements"))

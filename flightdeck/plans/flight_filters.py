@@ -19,7 +19,7 @@ from flightdeck.functions.predicates import (
     in_clock_window,
 )
 from flightdeck.operators import movements as M
-from flightdeck.plans.sql_text import MONTH, digits_int, hhmm_or_default, lenient_int
+from flightdeck.plans.sql_text import MONTH, digits_int, hhmm_or_default, lenient_int, night
 from flightdeck.sources.tables import read_table
 
 
@@ -68,6 +68,17 @@ def filter_night_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filter_night_window_rows(_flights(spark, tables_dir), "DepTime", NIGHT_START, NIGHT_END)
 
 
+def union_night_halves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records departing at or after 21:00, plus those departing at or before 06:00."""
+    return M.union_night_halves(_flights(spark, tables_dir), "DepTime")
+
+
+def union_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every summer night take-off at its origin and landing at its destination: ``(kind, code)``."""
+    flights = _flights(spark, tables_dir).select("Month", "DepTime", "ArrTime", "Origin", "Dest")
+    return M.union_movements(flights)
+
+
 def project_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record's take-off and landing: ``(month, kind, code, hhmm)``."""
     flights = _flights(spark, tables_dir).select("Month", "DepTime", "ArrTime", "Origin", "Dest")
@@ -83,6 +94,16 @@ LATE_DEPARTURE_RECORDS_SQL = f"SELECT * FROM flight_records WHERE {digits_int('D
 NIGHT_DEPARTURE_RECORDS_SQL = f"""
 SELECT * FROM flight_records
 WHERE {lenient_int('DepTime')} >= 2100 OR {lenient_int('DepTime')} <= 600"""
+NIGHT_HALVES_RECORDS_SQL = f"""
+SELECT * FROM flight_records WHERE {digits_int('DepTime')} >= 2100
+UNION ALL
+SELECT * FROM flight_records WHERE {digits_int('DepTime')} <= 600"""
+SUMMER_NIGHT_MOVEMENTS_SQL = f"""
+SELECT 'departure' AS kind, Origin AS code FROM flight_records
+WHERE {MONTH} BETWEEN 6 AND 9 AND {night(digits_int('DepTime'))} AND Origin IS NOT NULL
+UNION ALL
+SELECT 'arrival' AS kind, Dest AS code FROM flight_records
+WHERE {MONTH} BETWEEN 6 AND 9 AND {night(digits_int('ArrTime'))} AND Dest IS NOT NULL"""
 MOVEMENTS_SQL = f"""
 SELECT {MONTH} AS month, 'departure' AS kind, Origin AS code, {digits_int('DepTime')} AS hhmm FROM flight_records
 UNION ALL

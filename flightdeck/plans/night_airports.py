@@ -148,17 +148,16 @@ def both_reports(flights: DataFrame, airports: DataFrame, k: int = REPORT_SIZE)
     named = rows.join(names, rows["code"] == names["iata"], "left")
     union_form = F.col("report") == "union"
     named = named.where(~union_form | F.col("iata").isNotNull())
-    by_row = Window.partitionBy("report").orderBy(*union_order())
+    # Every report row lies among the first k codes of its report, so a dense
+    # rank on codes bounds what moves first (Spark keeps k codes per task
+    # before the shuffle); the union form then ranks the remaining rows.
     by_code = Window.partitionBy("report").orderBy(*join_order())
-    ranked = named.select(
-        "report",
-        "code",
-        "airport",
-        "movements",
-        F.row_number().over(by_row).alias("row_rank"),
-        F.dense_rank().over(by_code).alias("code_rank"),
+    top_codes = named.withColumn("code_rank", F.dense_rank().over(by_code)).where(
+        F.col("code_rank") <= k
     )
-    keep = F.when(union_form, F.col("row_rank") <= k).otherwise(F.col("code_rank") <= k)
+    by_row = Window.partitionBy("report").orderBy(*union_order())
+    ranked = top_codes.withColumn("row_rank", F.row_number().over(by_row))
+    keep = ~union_form | (F.col("row_rank") <= k)
     return ranked.where(keep).select("report", "code", "airport", "movements")
 
 

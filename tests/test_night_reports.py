@@ -88,6 +88,8 @@ QUERIES = {
     "bound": (flight_filters.filter_time_bound, flight_filters.LATE_DEPARTURE_RECORDS_SQL),
     "window": (flight_filters.filter_night_window, flight_filters.NIGHT_DEPARTURE_RECORDS_SQL),
     "movements": (flight_filters.project_movements, flight_filters.MOVEMENTS_SQL),
+    "halves": (flight_filters.union_night_halves, flight_filters.NIGHT_HALVES_RECORDS_SQL),
+    "union_moves": (flight_filters.union_movements, flight_filters.SUMMER_NIGHT_MOVEMENTS_SQL),
     "count": (night_airports.count_movements, night_airports.NIGHT_MOVEMENTS_PER_CODE_SQL),
     "departures": (night_airports.count_night_departures, night_airports.NIGHT_DEPARTURES_PER_ORIGIN_SQL),
     "arrivals": (night_airports.count_night_arrivals, night_airports.NIGHT_ARRIVALS_PER_DEST_SQL),
