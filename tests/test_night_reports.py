@@ -117,3 +117,11 @@ def test_project_movements_gives_two_rows_per_flight(spark, tables):
     moves = flight_filters.project_movements(spark, tables)
     assert moves.count() == 2 * flights.count()
     assert moves.groupBy("kind").count().where(F.col("count") == flights.count()).count() == 2
+
+
+def test_night_reports_do_not_depend_on_partitioning(spark, tables):
+    flights = night_airports.read_movement_flights(spark, tables)
+    airports = night_airports.read_airports(spark, tables)
+    a = both_reports(flights, airports)
+    b = both_reports(flights.repartition(11), airports.repartition(3))
+    assert canonical(a.collect()) == canonical(b.collect())
