@@ -34,7 +34,7 @@ def carrier_delay_report_files(
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    delays = D.fields_delays(read_delivered_lines(spark, input_path))
+    delays = D.fields_delays(read_delivered_lines(spark, input_path, with_file_name=False))
     report = (
         D.top_carriers(D.total_delays(delays), n)
         .select(

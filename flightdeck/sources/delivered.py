@@ -72,8 +72,8 @@ def flights_from_lines(lines: DataFrame, columns: tuple[str, ...] = FLIGHT_COLUM
     )
 
 
-def read_delivered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Data lines of delivered text files as ``(file_name, fields)``.
+def read_delivered_lines(spark: SparkSession, path: str, with_file_name: bool = True) -> DataFrame:
+    """Data lines of delivered text files as ``(file_name, fields)``, or ``(fields)``.
 
     The first line of each file is dropped, whether or not it is a header, and
     blank lines are skipped. Folders are read recursively (deliveries are
@@ -91,9 +91,10 @@ def read_delivered_lines(spark: SparkSession, path: str) -> DataFrame:
         .option("recursiveFileLookup", True)
         .load(path)
     )
-    return raw.select(
-        F.col("_metadata.file_path").alias("file_name"), split_fields("line").alias("fields")
-    )
+    fields = split_fields("line").alias("fields")
+    if not with_file_name:
+        return raw.select(fields)
+    return raw.select(F.col("_metadata.file_path").alias("file_name"), fields)
 
 
 def read_flights_csv(spark: SparkSession, path: str) -> DataFrame:
