@@ -45,6 +45,10 @@ def join_order():
 # on any count is at most 3.5 / size of all movements counted (the a priori
 # bound of the frequent-items sketch), so 10,000 keeps it under 0.001 N.
 SKETCH_ITEMS = 10_000
+# Codes are hashed into this many groups, each summarised by its own sketch;
+# the final merge then combines at most this many sketches, however many
+# tasks read the input.
+SKETCH_GROUPS = 64
 
 
 def read_movement_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,24 +179,31 @@ def report_differences(reports: DataFrame) -> DataFrame:
 
 
 def approx_top_airports(
-    flights: DataFrame, airports: DataFrame, k: int = REPORT_SIZE, sketch_items: int = SKETCH_ITEMS
+    flights: DataFrame,
+    airports: DataFrame,
+    k: int = REPORT_SIZE,
+    sketch_items: int = SKETCH_ITEMS,
+    sketch_groups: int = SKETCH_GROUPS,
 ) -> DataFrame:
     """Approximate top ``k`` listed airports by summer night movements, in bounded memory.
 
     Movements of unlisted codes are dropped by a semi join against the
-    airport list, then a frequent-items sketch (``approx_top_k``) keeps at
-    most ``sketch_items`` codes per task whatever the number of codes; task
-    sketches merge into one. Each returned count is within
+    airport list. Codes are then hashed into ``sketch_groups`` groups, and a
+    frequent-items sketch (``approx_top_k_accumulate``) summarises each
+    group in at most ``sketch_items`` codes, pre-aggregated in every task.
+    The group sketches cover disjoint codes and are combined into one, from
+    which the top codes are read. Each returned count is within
     ``3.5 / sketch_items`` of all movements counted. The sketch returns
     ``2 k`` codes so that ``k`` rows remain after codes listed twice are named.
     """
     listed = broadcast_if_bounded(airports.select("iata"))
     moves = M.night_movements(flights, M.strict_time)
     listed_moves = moves.join(listed, moves["code"] == listed["iata"], "left_semi")
-    sketch = listed_moves.agg(
-        F.expr(f"approx_top_k(code, {2 * k}, {sketch_items})").alias("top")
-    )
-    estimates = sketch.select(F.inline("top")).select(
+    group_sketches = listed_moves.groupBy(
+        F.pmod(F.xxhash64("code"), F.lit(sketch_groups)).alias("sketch_group")
+    ).agg(F.expr(f"approx_top_k_accumulate(code, {sketch_items})").alias("sketch"))
+    merged = group_sketches.agg(F.expr(f"approx_top_k_combine(sketch, {sketch_items})").alias("sketch"))
+    estimates = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * k})"))).select(
         F.col("item").alias("code"), F.col("count").cast("bigint").alias("movements")
     )
     named = M.with_airport_names(estimates, airports, "inner")
