@@ -8,8 +8,10 @@ Every field of a delivered flight record is text. Two readings are in use:
 * The second night report reads numbers the lenient way: surrounding white
   space is ignored and a sign is allowed, so ``-15`` and `` 930`` are numbers.
 
-Patterns use ``\\A`` and ``\\z`` rather than ``^`` and ``$``: Java's ``$``
-also matches before a final newline, which would accept ``"12\\n"``.
+The digit test removes every ASCII digit and checks that nothing is left,
+which is cheaper per row than a regular expression. The patterns that remain
+use ``\\A`` and ``\\z`` rather than ``^`` and ``$``: Java's ``$`` also matches
+before a final newline, which would accept ``"12\\n"``.
 """
 
 from __future__ import annotations
@@ -17,8 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One or more ASCII digits and nothing else.
-DIGITS_PATTERN = r"\A[0-9]+\z"
+# The ASCII digits; a value made only of these (at least one) is a number.
+ASCII_DIGITS = "0123456789"
 # An optional sign and ASCII digits, nothing else.
 SIGNED_DIGITS_PATTERN = r"\A[+-]?[0-9]+\z"
 # Lenient integers: ASCII white space (Java's \s) around an optionally signed number.
@@ -31,9 +33,6 @@ def _col(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-ASCII_DIGITS = "0123456789"
-
-
 def _all_ascii_digits(v: Column) -> Column:
     # Removing every ASCII digit leaves nothing; cheaper per row than a regex.
     return (F.length(v) > 0) & (F.translate(v, ASCII_DIGITS, "") == "")

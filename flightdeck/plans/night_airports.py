@@ -9,9 +9,10 @@ Two forms answer the question and can differ:
   departures and night arrivals, takes the top 10 codes and only then looks
   the names up (keeping unlisted codes with no name).
 
-Every form is one scan of the flights and one shuffle on the airport code,
-with partial counts in each task before the shuffle. The airport list is a
-small dimension, broadcast behind a row-count check.
+Every form reads the flights once and shuffles them once, on the airport
+code, with partial counts in each task before the shuffle; what follows is
+bounded (a top k). The airport list is a small dimension, broadcast behind a
+row-count check.
 """
 
 from __future__ import annotations
@@ -30,6 +31,14 @@ from flightdeck.sources.tables import read_table
 MOVEMENT_COLUMNS = ("Month", "DepTime", "ArrTime", "Origin", "Dest")
 REPORT_SIZE = 10
 
+# Frequent-items sketch size for the approximate report. The sketch's error
+# on any count is at most 3.5 / size of all movements counted (the a priori
+# bound of the frequent-items sketch), so 10,000 keeps it under 0.001 N.
+SKETCH_ITEMS = 10_000
+# Codes are hashed into this many groups, each summarised by its own sketch;
+# the final merge then combines at most this many sketches, however many
+# tasks read the input.
+SKETCH_GROUPS = 64
 
 
 def union_order():
@@ -41,15 +50,6 @@ def join_order():
     """Order in which the join form picks its top codes: movements, then code."""
     return (F.desc("movements"), F.asc("code"))
 
-# Frequent-items sketch size for the approximate report. The sketch's error
-# on any count is at most 3.5 / size of all movements counted (the a priori
-# bound of the frequent-items sketch), so 10,000 keeps it under 0.001 N.
-SKETCH_ITEMS = 10_000
-# Codes are hashed into this many groups, each summarised by its own sketch;
-# the final merge then combines at most this many sketches, however many
-# tasks read the input.
-SKETCH_GROUPS = 64
-
 
 def read_movement_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five flight columns the night reports use."""
@@ -57,6 +57,7 @@ def read_movement_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code and display name of every row of the airport list."""
     return read_table(spark, tables_dir, "airport_records").select("iata", "airport")
 
 
