@@ -3,21 +3,37 @@
 Running totals are Spark's streaming aggregation: the totals live in the
 state store under the checkpoint and are pre-aggregated in every micro-batch
 before the shuffle. Key counts are small (months x carriers, airport codes),
-so each micro-batch publishes the complete table. Publishing overwrites the
-output folder and the micro-batch id is fixed by the checkpoint, so a batch
-redone after a restart writes the same result again: every input line
-counts exactly once.
+so each micro-batch publishes the complete table as a snapshot in its own
+folder, ``batch=<id>``, under the output folder; :func:`latest_snapshot`
+reads the newest. The micro-batch id is fixed by the checkpoint, so a batch
+redone after a restart rewrites only its own folder with the same result:
+every input line counts exactly once, and nothing else is ever replaced.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightdeck.operators import delays as D
 from flightdeck.operators import movements as M
 
 
+def batch_folder(output_path: str, batch_id: int) -> str:
+    """The folder of one micro-batch's output; zero-padded so names sort by batch."""
+    return f"{output_path}/batch={batch_id:012d}"
+
+
+def latest_snapshot(spark: SparkSession, output_path: str) -> DataFrame:
+    """The newest complete snapshot published under ``output_path``."""
+    # Batch folder names sort and compare correctly whether Spark reads them as
+    # zero-padded text or as numbers.
+    snapshots = spark.read.parquet(output_path)
+    newest = snapshots.agg(F.max("batch")).first()[0]
+    return snapshots.where(F.col("batch") == newest).drop("batch")
+
+
 def _start(stream: DataFrame, mode: str, publish, checkpoint_path: str, available_now: bool, name: str | None):
     writer = (
         stream.writeStream.outputMode(mode)
@@ -42,13 +58,14 @@ def carrier_delay_ranking(
 
     ``delays`` is a streaming DataFrame of ``(month, carrier, delay)``, e.g.
     :func:`flightdeck.operators.delays.line_delays` over a line stream. Late
-    rows add to their own month, whichever file brings them. After each
-    micro-batch ``output_path`` holds ``(month, carrier, total_delay, pos)``.
+    rows add to their own month, whichever file brings them. Each micro-batch
+    publishes ``(month, carrier, total_delay, pos)``; read the current
+    ranking with :func:`latest_snapshot`.
     """
     totals = D.total_delays(delays)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        D.top_carriers(batch, n).write.mode("overwrite").parquet(output_path)
+        D.top_carriers(batch, n).write.mode("overwrite").parquet(batch_folder(output_path, batch_id))
 
     return _start(totals, "complete", publish, checkpoint_path, available_now, name)
 
@@ -62,13 +79,14 @@ def night_movement_counts(
 ) -> StreamingQuery:
     """Keep summer night take-off plus landing counts per code current as records stream in.
 
-    ``flights`` is a streaming DataFrame of raw flight records. After each
-    micro-batch ``output_path`` holds ``(code, movements)``.
+    ``flights`` is a streaming DataFrame of raw flight records. Each
+    micro-batch publishes ``(code, movements)``; read the current counts
+    with :func:`latest_snapshot`.
     """
     counts = M.count_night_movements(flights, M.strict_time)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+        batch.write.mode("overwrite").parquet(batch_folder(output_path, batch_id))
 
     return _start(counts, "complete", publish, checkpoint_path, available_now, name)
 
@@ -92,9 +110,8 @@ def delay_extract(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        folder = f"batch={batch_id:012d}"
-        D.extract_text(batch).write.mode("overwrite").text(f"{output_path}/text/{folder}")
-        batch.write.mode("overwrite").parquet(f"{output_path}/rows/{folder}")
+        D.extract_text(batch).write.mode("overwrite").text(batch_folder(f"{output_path}/text", batch_id))
+        batch.write.mode("overwrite").parquet(batch_folder(f"{output_path}/rows", batch_id))
         batch.unpersist()
 
     return _start(extract, "append", publish, checkpoint_path, available_now, name)

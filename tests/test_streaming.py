@@ -33,16 +33,16 @@ def test_ranking_survives_restart_and_counts_late_rows(spark, tmp_path):
         return jobs.carrier_delay_ranking(D.line_delays(lines), out, ckpt, available_now=True)
 
     run(start())
-    assert canonical(spark.read.parquet(out).collect()) == canonical([(1, "AA", 10, 1), (1, "BB", 5, 2)])
+    assert canonical(jobs.latest_snapshot(spark, out).collect()) == canonical([(1, "AA", 10, 1), (1, "BB", 5, 2)])
     # a later file brings a late January row and a February row; the job restarts
     land_lines(spark, landing, "f2", [HEADER, flight_line("1", "BB", "20"), flight_line("2", "CC", "1")])
     run(start())
-    assert canonical(spark.read.parquet(out).collect()) == canonical(
+    assert canonical(jobs.latest_snapshot(spark, out).collect()) == canonical(
         [(1, "BB", 25, 1), (1, "AA", 10, 2), (2, "CC", 1, 1)]
     )
     # restarting with nothing new changes nothing
     run(start())
-    assert spark.read.parquet(out).count() == 3
+    assert jobs.latest_snapshot(spark, out).count() == 3
 
 
 def test_delay_extract_writes_each_line_once(spark, tmp_path):
@@ -73,7 +73,7 @@ def test_night_counts_from_streamed_records(spark, tmp_path):
     land([{"Month": "8", "DepTime": "NA", "ArrTime": "600", "Origin": "AAA", "Dest": "AAA"},
           {"Month": "10", "DepTime": "2200", "ArrTime": "2300", "Origin": "AAA", "Dest": "BBB"}])
     run(jobs.night_movement_counts(stream_flight_records(spark, landing), out, ckpt, available_now=True))
-    assert canonical(spark.read.parquet(out).collect()) == canonical([("AAA", 2), ("BBB", 1)])
+    assert canonical(jobs.latest_snapshot(spark, out).collect()) == canonical([("AAA", 2), ("BBB", 1)])
 
 
 def test_raw_text_stream_drops_first_lines(spark, tmp_path):
@@ -84,4 +84,11 @@ def test_raw_text_stream_drops_first_lines(spark, tmp_path):
     )
     delays = D.fields_delays(stream_delivered_text(spark, landing))
     run(jobs.carrier_delay_ranking(delays, out, ckpt, available_now=True))
-    assert spark.read.parquet(out).collect() == [(5, "AA", 4, 1)]
+    assert jobs.latest_snapshot(spark, out).collect() == [(5, "AA", 4, 1)]
+
+
+def test_latest_snapshot_orders_batches_numerically(spark, tmp_path):
+    out = str(tmp_path / "out")
+    for batch_id in (2, 9, 10, 11):
+        spark.createDataFrame([(batch_id,)], "value int").write.parquet(jobs.batch_folder(out, batch_id))
+    assert jobs.latest_snapshot(spark, out).collect() == [(11,)]
