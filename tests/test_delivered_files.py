@@ -1,4 +1,7 @@
-"""Delivered files: lines tables, text and CSV files, and the end-to-end file reports."""
+"""Delivered files: lines tables, text and CSV files, and the end-to-end file reports.
+
+Files written here hold made-up flights built by ``tests.fixtures.flight_line``.
+"""
 
 from __future__ import annotations
 

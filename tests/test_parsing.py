@@ -18,7 +18,7 @@ from flightdeck.functions import (
 )
 from flightdeck.functions.predicates import at_or_after, at_or_before, in_clock_window
 
-# value: (digits, delay, hhmm, lenient)
+# Made-up raw values covering every rule; value: (digits, delay, hhmm, lenient).
 CASES = {
     "5": (True, 5, 5, 5),
     "0005": (True, 5, 5, 5),

@@ -1,4 +1,7 @@
-"""Streaming jobs: running results, late rows, and restarts from the checkpoint."""
+"""Streaming jobs: running results, late rows, and restarts from the checkpoint.
+
+Every landed line and record is made up for the test.
+"""
 
 from __future__ import annotations
 
