@@ -186,15 +186,24 @@ def departures_and_arrivals(flights: DataFrame, read_time: TimeReader = lenient_
     )
 
 
-def with_airport_names(counts: DataFrame, airports: DataFrame, how: str = "inner") -> DataFrame:
+def airport_lookup(airports: DataFrame) -> DataFrame:
+    """``(iata, airport)`` of the airport list, marked for broadcast when its size is bounded.
+
+    The row count is checked once here (see :func:`broadcast_if_bounded`);
+    pass the result to :func:`with_airport_names` as often as needed.
+    """
+    return broadcast_if_bounded(airports.select("iata", "airport"))
+
+
+def with_airport_names(counts: DataFrame, names: DataFrame, how: str = "inner") -> DataFrame:
     """Attach airport names to rows keyed by ``code``.
 
-    Every airport row with ``iata == code`` gives a row, so a code listed twice
-    gives two rows. ``how='inner'`` drops unlisted codes; ``how='left'`` keeps
-    them with a null name. The airport list is broadcast only when its size is
-    within the bound checked by :func:`broadcast_if_bounded`.
+    ``names`` is the airport list, best prepared by :func:`airport_lookup`.
+    Every airport row with ``iata == code`` gives a row, so a code listed
+    twice gives two rows. ``how='inner'`` drops unlisted codes; ``how='left'``
+    keeps them with a null name.
     """
-    names = broadcast_if_bounded(airports.select("iata", "airport"))
+    names = names.select("iata", "airport")
     joined = counts.join(names, counts["code"] == names["iata"], how)
     return joined.select(
         "code", "airport", *[c for c in counts.columns if c != "code"]

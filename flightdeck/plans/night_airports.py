@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from flightdeck.functions.formatting import airport_tuple_text
 from flightdeck.functions.predicates import in_clock_window
 from flightdeck.operators import movements as M
-from flightdeck.operators.joins import broadcast_if_bounded
 from flightdeck.operators.ranking import top_k
 from flightdeck.plans.sql_text import SUMMER, digits_int, lenient_int, night
 from flightdeck.sources.tables import read_table
@@ -63,14 +62,14 @@ def read_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def union_report_from_counts(counts: DataFrame, airports: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
     """Names first (unlisted codes dropped), then the top ``k`` rows."""
-    named = M.with_airport_names(counts.select("code", "movements"), airports, "inner")
+    named = M.with_airport_names(counts.select("code", "movements"), M.airport_lookup(airports), "inner")
     return top_k(named, union_order(), k).select("code", "airport", "movements")
 
 
 def join_report_from_pairs(pairs: DataFrame, airports: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
     """Top ``k`` codes first, then names (an unlisted code keeps a null name)."""
     top = top_k(pairs.select("code", "movements"), join_order(), k)
-    named = M.with_airport_names(top, airports, "left")
+    named = M.with_airport_names(top, M.airport_lookup(airports), "left")
     return named.orderBy(*union_order()).select("code", "airport", "movements")
 
 
@@ -149,7 +148,7 @@ def both_reports(flights: DataFrame, airports: DataFrame, k: int = REPORT_SIZE)
             )
         )
     ).where(F.col("movements") > 0)
-    names = broadcast_if_bounded(airports.select("iata", "airport"))
+    names = M.airport_lookup(airports)
     named = rows.join(names, rows["code"] == names["iata"], "left")
     union_form = F.col("report") == "union"
     named = named.where(~union_form | F.col("iata").isNotNull())
@@ -197,7 +196,8 @@ def approx_top_airports(
     ``3.5 / sketch_items`` of all movements counted. The sketch returns
     ``2 k`` codes so that ``k`` rows remain after codes listed twice are named.
     """
-    listed = broadcast_if_bounded(airports.select("iata"))
+    names = M.airport_lookup(airports)
+    listed = names.select("iata")
     moves = M.night_movements(flights, M.strict_time)
     listed_moves = moves.join(listed, moves["code"] == listed["iata"], "left_semi")
     group_sketches = listed_moves.groupBy(
@@ -207,7 +207,7 @@ def approx_top_airports(
     estimates = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * k})"))).select(
         F.col("item").alias("code"), F.col("count").cast("bigint").alias("movements")
     )
-    named = M.with_airport_names(estimates, airports, "inner")
+    named = M.with_airport_names(estimates, names, "inner")
     return top_k(named, union_order(), k).select("code", "airport", "movements")
 
 
@@ -252,13 +252,13 @@ def join_departures_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_airports_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every counted code with its listed names; unlisted codes dropped; no top-k."""
     counts = count_movements(spark, tables_dir)
-    return M.with_airport_names(counts, read_airports(spark, tables_dir), "inner")
+    return M.with_airport_names(counts, M.airport_lookup(read_airports(spark, tables_dir)), "inner")
 
 
 def join_airports_left(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every counted code with its listed names; unlisted codes kept with a null name."""
     counts = count_movements(spark, tables_dir)
-    return M.with_airport_names(counts, read_airports(spark, tables_dir), "left")
+    return M.with_airport_names(counts, M.airport_lookup(read_airports(spark, tables_dir)), "left")
 
 
 def night_airports_union(spark: SparkSession, tables_dir: str) -> DataFrame:
