@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from flightdeck.plans import delivered_files, delivered_lines
+from flightdeck.sources.airports import read_airports_csv
 from flightdeck.sources import delivered as S
 from tests.conftest import canonical, duck
 from tests.fixtures import HEADER, flight_line
@@ -153,3 +154,19 @@ def test_files_match_lines_table(spark, tables, tmp_path):
     from_files = S.read_flights_csv(spark, landing).drop("file_name")
     from_table = delivered_lines.scan_flights_csv(spark, tables).drop("file_name")
     assert canonical(from_files.collect()) == canonical(from_table.collect())
+
+
+def test_airport_csv_reader_keeps_commas_quotes_and_spaces(spark, tmp_path):
+    # made-up airport list in standard CSV: quoted commas, doubled quotes, trailing spaces, a null name
+    text = "\n".join([
+        "iata,airport,city,state,country,lat,long",
+        'AAA,"Alpha, Intl",Aville,AA,USA,1.0,2.0',
+        'BBB,"Bravo ""Big"" Field",Bville,BB,USA,1.0,2.0',
+        "CCC,Charlie Regional  ,Cville,NA,USA,1.0,2.0",
+        "DDD,,Dville,DD,USA,1.0,2.0",
+    ]) + "\n"
+    (tmp_path / "airports.csv").write_text(text)
+    got = read_airports_csv(spark, str(tmp_path / "airports.csv")).collect()
+    assert got == [
+        ("AAA", "Alpha, Intl"), ("BBB", 'Bravo "Big" Field'), ("CCC", "Charlie Regional  "), ("DDD", None),
+    ]
