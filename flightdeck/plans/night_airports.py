@@ -41,8 +41,11 @@ SKETCH_GROUPS = 64
 
 
 def union_order():
-    """Order of the union form (and of every printed report): movements, code, name."""
-    return (F.desc("movements"), F.asc("code"), F.asc("airport"))
+    """Order of the union form (and of every printed report): movements, code, name.
+
+    A missing name sorts after every name of the same code.
+    """
+    return (F.desc("movements"), F.asc("code"), F.asc_nulls_last("airport"))
 
 
 def join_order():
@@ -320,7 +323,7 @@ FROM ({NIGHT_MOVEMENTS_PER_CODE_SQL}) c LEFT JOIN airport_records a ON c.code =
 
 UNION_FORM_TOP10_SQL = f"""
 SELECT code, airport, movements FROM ({NAMED_MOVEMENTS_LISTED_SQL})
-ORDER BY movements DESC, code, airport LIMIT 10"""
+ORDER BY movements DESC, code, airport ASC NULLS LAST LIMIT 10"""
 
 JOIN_FORM_TOP10_SQL = f"""
 SELECT t.code, a.airport, t.movements

@@ -125,3 +125,10 @@ def test_night_reports_do_not_depend_on_partitioning(spark, tables):
     a = both_reports(flights, airports)
     b = both_reports(flights.repartition(11), airports.repartition(3))
     assert canonical(a.collect()) == canonical(b.collect())
+
+
+def test_a_missing_name_sorts_after_the_names_of_its_code(spark):
+    # made-up list: AAA listed with a null name and a real name; only 1 row fits
+    airports = edge_airports(spark, [("AAA", None), ("AAA", "Alpha")])
+    got = union_report(edge_flights(spark), airports, k=1).collect()
+    assert got == [("AAA", "Alpha", 2)]
