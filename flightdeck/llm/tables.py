@@ -1,0 +1,17 @@
+"""Intermediate tables of multi-step operators, kept where every executor can read them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from flightdeck.storage import fresh_path
+
+
+def written(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` under the shared checkpoint folder and read them back.
+
+    The result has a short lineage and survives the loss of any executor.
+    """
+    path = fresh_path(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
