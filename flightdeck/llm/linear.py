@@ -48,12 +48,12 @@ class Rows:
         )
 
 
-def word_rows(texts: pa.Array, wanted: np.ndarray | None = None) -> Rows:
+def word_rows(texts: pa.Array, wanted: np.ndarray | None = None, separators: np.ndarray = _LETTERS_ONLY) -> Rows:
     """Distinct words of each text of a slice, parted at all ASCII characters but letters and digits.
 
-    ``wanted`` marks the buckets to keep.
+    ``wanted`` marks the buckets to keep; ``separators`` marks other bytes to part at.
     """
-    hashes, offsets = word_hashes(texts, _LETTERS_ONLY)
+    hashes, offsets = word_hashes(texts, separators)
     buckets = (hashes & np.uint64(BUCKETS - 1)).astype(np.int64)
     row = np.repeat(np.arange(len(texts)), np.diff(offsets))
     if wanted is not None:
@@ -156,7 +156,7 @@ def calibration(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def sampled(rows: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` rows, the same ones whatever the partitioning, marked small enough to broadcast."""
+    """At most ``most`` rows of unique ``doc_id``, the same whatever the partitioning; small enough to broadcast."""
     return F.broadcast(rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
 
 
