@@ -80,7 +80,8 @@ class LogisticModel:
     def scores(self, rows: Rows) -> np.ndarray:
         """Log odds of each row."""
         sums = np.concatenate([[0.0], np.cumsum(self.words[rows.words], dtype=np.float64)])
-        return np.diff(sums[rows.offsets]) + (rows.numbers - self.centre) / self.scale @ self.numbers + self.bias
+        scores = np.diff(sums[rows.offsets]) + self.bias
+        return scores + (rows.numbers - self.centre) / self.scale @ self.numbers if len(self.numbers) else scores
 
 
 def probability(scores: np.ndarray) -> np.ndarray:

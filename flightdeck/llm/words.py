@@ -23,7 +23,7 @@ _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)[_LOWER]
-_PLACES = np.random.default_rng(8).integers(1, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
+_PLACES = np.random.default_rng(8).integers(1, 1 << 63, 16, dtype=np.uint64) | np.uint64(1)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -60,15 +60,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array, separators: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word of a slice from ``text_slices``.
-
-    Returns the hashes in text order and ``len(texts) + 1`` offsets into them.
-    ``separators`` marks the byte values that part words.
-    """
-    data, offsets = text_bytes(texts)
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+def word_spans(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of texts from ``text_bytes`` start and end; no word spans two texts."""
     inside = ~separators[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
@@ -76,28 +69,47 @@ def word_hashes(texts: pa.Array, separators: np.ndarray = _SPACE) -> tuple[np.nd
     first[row_starts] = inside[row_starts]
     last = inside.copy()
     last[:-1] &= ~inside[1:] | first[1:]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash the bytes of each span; ``A-Z`` hash like ``a-z``."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data))[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data))[starts])
 
 
-def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every run of five words of a slice's texts; repeats stay.
+def word_hashes(texts: pa.Array, separators: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every word of a slice from ``text_slices``.
 
-    A text of one to four words has one shingle, its whole word sequence; a
-    text without words has none. Returns hashes and offsets like ``word_hashes``.
+    Returns the hashes in text order and ``len(texts) + 1`` offsets into them.
+    ``separators`` marks the byte values that part words.
+    """
+    data, offsets = text_bytes(texts)
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+    starts, ends = word_spans(data, offsets, separators)
+    return span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
+
+
+def window_hashes(words: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash every run of ``length`` words of each text; repeats stay.
+
+    A text of fewer words has one window, its whole word sequence; a text
+    without words has none. Returns the hashes, their offsets by text, and each window's first word.
     """
-    words, offsets = word_hashes(texts)
     counts = np.diff(offsets)
-    sizes = np.where(counts >= SHINGLE_WORDS, counts - SHINGLE_WORDS + 1, np.minimum(counts, 1))
+    sizes = np.where(counts >= length, counts - length + 1, np.minimum(counts, 1))
     ends = np.concatenate([[0], np.cumsum(sizes)])
     at = np.arange(ends[-1]) + np.repeat(offsets[:-1] - ends[:-1], sizes)
     stop = np.repeat(offsets[1:], sizes)
     total = np.zeros(len(at), np.uint64)
-    for place, factor in enumerate(_PLACES):
+    for place, factor in enumerate(_PLACES[:length] if len(at) else ()):
         word = at + place
-        present = word < stop
-        total += np.where(present, words[np.minimum(word, len(words) - 1)] * factor, np.uint64(0)) if len(words) else 0
-    return mix(total), ends
+        total += np.where(word < stop, words[np.minimum(word, len(words) - 1)] * factor, np.uint64(0))
+    return mix(total), ends, at
+
+
+def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every five-word window of a slice's texts; returns hashes and offsets like ``word_hashes``."""
+    return window_hashes(*word_hashes(texts), SHINGLE_WORDS)[:2]
