@@ -14,10 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.llm.linear import LogisticModel, Rows, calibration, fit, probability, sampled, word_rows
+from flightdeck.llm.linear import LogisticModel, Rows, calibration, fit, sampled, word_rows
 from flightdeck.llm.words import _SPACE, text_bytes, text_slices, word_hashes
 from flightdeck.sources.tables import read_table
 
@@ -110,15 +110,15 @@ def co_train(views: tuple[Rows, Rows], labels: np.ndarray) -> QualityModel:
     return model
 
 
-def _prepared(documents: DataFrame, *others: str) -> DataFrame:
-    page = F.concat_ws(" ", F.concat(F.lit("source"), "source"), F.concat(F.lit("language"), "lang"))
-    return documents.select("doc_id", "text", page.alias("page"), *others)
+def _page() -> Column:
+    """What is stated about a document's page, as words."""
+    return F.concat_ws(" ", F.concat(F.lit("source"), "source"), F.concat(F.lit("language"), "lang"))
 
 
-def _both_views(batch: pa.RecordBatch) -> Iterator[tuple[int, int, Rows, Rows]]:
-    pages = batch["page"].cast(pa.large_string())
-    for start, texts in text_slices(batch["text"]):
-        yield start, len(texts), content_view(texts), metadata_view(texts, pages.slice(start, len(texts)))
+def _both_views(texts: pa.Array, pages: pa.Array) -> Iterator[tuple[int, int, Rows, Rows]]:
+    pages = pages.cast(pa.large_string())
+    for start, part in text_slices(texts):
+        yield start, len(part), content_view(part), metadata_view(part, pages.slice(start, len(part)))
 
 
 def _lists(rows: Rows) -> pa.Array:
@@ -139,13 +139,13 @@ def train_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
 
     def viewed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, count, content, metadata in _both_views(batch):
+            for start, count, content, metadata in _both_views(batch["text"], batch["page"]):
                 yield pa.RecordBatch.from_arrays(
                     [batch["quality"].slice(start, count), _lists(content), _lists(metadata), pa.array(metadata.numbers.tolist(), pa.list_(pa.float64()))],
                     ["quality", "content", "metadata", "numbers"],
                 )
 
-    sample = _prepared(documents.join(F.broadcast(chosen), "doc_id"), "quality").mapInArrow(
+    sample = documents.join(F.broadcast(chosen), "doc_id").select("quality", "text", _page().alias("page")).mapInArrow(
         viewed, "quality double, content array<int>, metadata array<int>, numbers array<double>"
     ).toArrow().combine_chunks()
     if not len(sample):
@@ -159,24 +159,29 @@ def train_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
     return co_train((rows("content", np.zeros((len(sample), 0))), rows("metadata", numbers)), np.asarray(sample["quality"]))
 
 
+def quality_score(model: QualityModel) -> Column:
+    """Column of log odds of good quality, from the columns ``text``, ``source`` and ``lang``.
+
+    Null text counts as empty, null metadata as not stated.
+    """
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array, pages: pa.Array) -> pa.Array:
+        scores = [model.scores(content, metadata) for _, _, content, metadata in _both_views(texts, pages)]
+        return pa.array(np.concatenate(scores) if scores else np.zeros(0))
+
+    return score("text", _page())
+
+
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Probability of good quality, and whether to keep the document.
 
     ``documents`` has ``doc_id``, ``text``, ``source`` and ``lang``; other columns are
-    ignored. Returns one row per input row: ``doc_id``, ``p_good``, ``kept``. Null text
-    counts as empty, null metadata as not stated. A model without labels keeps everything.
+    ignored. Returns one row per input row: ``doc_id``, ``p_good``, ``kept``. Rows are judged
+    on their own, so repeated rows get equal results. A model without labels keeps everything.
     """
-
-    def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, count, content, metadata in _both_views(batch):
-                scores = model.scores(content, metadata)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(start, count), pa.array(probability(scores)), pa.array(scores >= model.threshold)],
-                    ["doc_id", "p_good", "kept"],
-                )
-
-    return _prepared(documents).mapInArrow(scored, "doc_id bigint, p_good double, kept boolean")
+    scored = documents.select("doc_id", quality_score(model).alias("score"))
+    return scored.select("doc_id", (1 / (1 + F.exp(-F.col("score")))).alias("p_good"), (F.col("score") >= model.threshold).alias("kept"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
