@@ -29,7 +29,7 @@ from flightdeck.sources.tables import read_table
 TOKENS = 64
 TREES = 12
 #: Documents of a node that are compared exhaustively.
-NODE_DOCUMENTS = 160
+NODE_DOCUMENTS = 400
 #: A node that keeps this share of its parent's documents holds near copies throughout.
 DENSE_SHARE = 0.85
 _FACTORS = np.random.default_rng(3).integers(1, 1 << 63, TOKENS, dtype=np.uint64) | np.uint64(1)
