@@ -86,6 +86,7 @@ def _small_nodes(documents: DataFrame, threshold: float) -> DataFrame:
     level = roots.select("doc_id", _branches(F.col("tree"), F.col("tokens"), threshold).alias("node"), F.lit(None).cast("bigint").alias("above"))
     small = None
     while True:
+        level = written(level, "branches")
         sizes = level.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         members = written(level.join(sizes, "node").select("node", "doc_id", "size", "above"), "nodes")
         compared = members.where(F.col("size") <= NODE_DOCUMENTS).select("node", "doc_id")
