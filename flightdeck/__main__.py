@@ -6,6 +6,12 @@
 
 Without ``--output`` the first rows are shown; with it the result is saved
 as CSV with a header line, replacing earlier output at that path.
+
+Reports straight from delivered files take the files' folder and an output path:
+
+    python -m flightdeck carrier_delay_report_files /landing /reports/delays --shards 4
+    python -m flightdeck delay_extract_files /landing /reports/delay-lines
+    python -m flightdeck night_airports_ranked_file /landing /reports/night --tables /data/ontime
 """
 
 from __future__ import annotations
@@ -14,7 +20,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from flightdeck.plans import carrier_delays, delivered_lines, field_values, flight_filters, night_airports
+from flightdeck.plans import carrier_delays, delivered_files, delivered_lines, field_values, flight_filters, night_airports
 from flightdeck.sources.sinks import write_csv_replacing
 
 REPORTS = {
@@ -38,16 +44,37 @@ REPORTS = {
 }
 
 
+FILE_REPORTS = {
+    "carrier_delay_report_files": delivered_files.carrier_delay_report_files,
+    "delay_extract_files": delivered_files.delay_extract_files,
+    "night_airports_ranked_file": delivered_files.night_airports_ranked_file,
+    "night_airports_csv_export": delivered_files.night_airports_csv_export,
+}
+NIGHT_FILE_REPORTS = ("night_airports_ranked_file", "night_airports_csv_export")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="flightdeck", description="Run a flight report over a folder of tables.")
-    parser.add_argument("report", choices=sorted(REPORTS))
-    parser.add_argument("tables_dir", help="folder holding flight_records.parquet, airport_records.parquet, ...")
+    parser.add_argument("report", choices=sorted([*REPORTS, *FILE_REPORTS]))
+    parser.add_argument("input", help="folder of tables (flight_records.parquet, ...), or of delivered files")
+    parser.add_argument("output_path", nargs="?", help="where a report from delivered files is written")
+    parser.add_argument("--shards", type=int, default=1, help="files of carrier_delay_report_files")
+    parser.add_argument("--tables", help="folder holding airport_records.parquet, for the night reports from files")
     parser.add_argument("--output", help="save the result here as CSV instead of showing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --output")
     args = parser.parse_args(argv)
 
+    if args.report in FILE_REPORTS:
+        if not args.output_path or (args.report in NIGHT_FILE_REPORTS and not args.tables):
+            parser.error(f"{args.report} needs an output path" + " and --tables" * (args.report in NIGHT_FILE_REPORTS))
     spark = SparkSession.builder.appName(f"flightdeck {args.report}").getOrCreate()
-    result = REPORTS[args.report](spark, args.tables_dir)
+    if args.report in NIGHT_FILE_REPORTS:
+        result = FILE_REPORTS[args.report](spark, args.input, args.tables, args.output_path)
+    elif args.report in FILE_REPORTS:
+        shards = {"shards": args.shards} if args.report == "carrier_delay_report_files" else {}
+        result = FILE_REPORTS[args.report](spark, args.input, args.output_path, **shards)
+    else:
+        result = REPORTS[args.report](spark, args.input)
     if args.output:
         write_csv_replacing(result, args.output)
     else:

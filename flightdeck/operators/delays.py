@@ -48,6 +48,11 @@ def flight_delays(flights: DataFrame) -> DataFrame:
     )
 
 
+def _month_field(fields):
+    """The month of a split line; a line without one fails the job like any month that is no integer."""
+    return parse_int_strict(F.coalesce(field(fields, MONTH_FIELD), F.lit("")), "month field")
+
+
 def line_delays(lines: DataFrame) -> DataFrame:
     """``(file_name, byte_offset, month, carrier, delay)`` per data line of a lines table.
 
@@ -58,7 +63,7 @@ def line_delays(lines: DataFrame) -> DataFrame:
     return data_lines(lines).select(
         "file_name",
         "byte_offset",
-        parse_int_strict(field(fields, MONTH_FIELD), "month field").alias("month"),
+        _month_field(fields).alias("month"),
         F.coalesce(field(fields, CARRIER_FIELD), F.lit("")).alias("carrier"),
         parse_delay(field(fields, ARR_DELAY_FIELD)).alias("delay"),
     )
@@ -68,7 +73,7 @@ def fields_delays(split_lines: DataFrame) -> DataFrame:
     """``(month, carrier, delay)`` from already split data lines (column ``fields``)."""
     fields = F.col("fields")
     return split_lines.select(
-        parse_int_strict(field(fields, MONTH_FIELD), "month field").alias("month"),
+        _month_field(fields).alias("month"),
         F.coalesce(field(fields, CARRIER_FIELD), F.lit("")).alias("carrier"),
         parse_delay(field(fields, ARR_DELAY_FIELD)).alias("delay"),
     )
@@ -93,10 +98,10 @@ def total_delays(delays: DataFrame, value: str = "delay") -> DataFrame:
 def subtotals_from_records(subtotals: DataFrame) -> DataFrame:
     """``(month, carrier, total)`` from ``carrier_total`` text of the form ``CARRIER,MINUTES``.
 
-    The text is split at its first comma; the carrier is kept exactly.
+    The text is split at its first comma; the carrier is kept exactly. Text without a comma fails the job.
     """
     text = F.col("carrier_total")
-    after_comma = text.substr(F.instr(text, ",") + 1, F.length(text))
+    after_comma = F.when(F.instr(text, ",") > 0, text.substr(F.instr(text, ",") + 1, F.length(text))).otherwise("")
     return subtotals.select(
         F.col("month").cast("int").alias("month"),
         F.substring_index(text, ",", 1).alias("carrier"),

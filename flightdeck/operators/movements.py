@@ -28,7 +28,6 @@ from flightdeck.functions.predicates import (
     in_range,
 )
 from flightdeck.operators.delays import month_number
-from flightdeck.operators.joins import broadcast_if_bounded
 
 TimeReader = Callable[[Column | str], Column]
 
@@ -106,10 +105,11 @@ def union_night_halves(
 
     For a window that wraps midnight the halves are disjoint, so this equals
     the one-pass window filter; it is kept for callers composing one-sided
-    filters, and costs two reads of the input.
+    filters. One read of the input gives a record once for each half it falls in.
     """
     time = read_time(column)
-    return flights.where(time >= start).unionByName(flights.where(time <= end))
+    halves = F.array_compact(F.array(F.when(time >= start, F.lit(1)), F.when(time <= end, F.lit(1))))
+    return flights.select("*", F.explode(halves).alias("half")).drop("half")
 
 
 def union_movements(flights: DataFrame, read_time: TimeReader = strict_time) -> DataFrame:
@@ -186,19 +186,10 @@ def departures_and_arrivals(flights: DataFrame, read_time: TimeReader = lenient_
     )
 
 
-def airport_lookup(airports: DataFrame) -> DataFrame:
-    """``(iata, airport)`` of the airport list, marked for broadcast when its size is bounded.
-
-    The row count is checked once here (see :func:`broadcast_if_bounded`);
-    pass the result to :func:`with_airport_names` as often as needed.
-    """
-    return broadcast_if_bounded(airports.select("iata", "airport"))
-
-
 def with_airport_names(counts: DataFrame, names: DataFrame, how: str = "inner") -> DataFrame:
     """Attach airport names to rows keyed by ``code``.
 
-    ``names`` is the airport list, best prepared by :func:`airport_lookup`.
+    ``names`` is the airport list; Spark broadcasts it when it is small.
     Every airport row with ``iata == code`` gives a row, so a code listed
     twice gives two rows. ``how='inner'`` drops unlisted codes; ``how='left'``
     keeps them with a null name.

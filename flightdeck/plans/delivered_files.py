@@ -1,10 +1,9 @@
 """End-to-end reports from delivered files on disk.
 
 These jobs read the raw delivered files (text with a header line per file),
-write their report files and return the report rows. Reports are bounded
-(36 lines for the delay report, 10 or a few more for the night reports), so
-each is cached once computed: writing it and returning it do not scan the
-input twice.
+write their report files and return the report rows. The few report rows are written once
+to the shared folder; report files and returned rows both come from there, so every run
+reads its input once and as it is at the time.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from flightdeck.plans import night_airports as N
 from flightdeck.sources.delivered import read_delivered_lines, read_flights_csv
 from flightdeck.sources.sinks import preview_rows, write_csv_replacing, write_modulo_shards, write_ranked_text
 from flightdeck.sources.tables import read_table
+from flightdeck.storage import written
 
 
 def carrier_delay_report_files(
@@ -35,16 +35,13 @@ def carrier_delay_report_files(
     if shards < 1:
         raise ValueError("shards must be at least 1")
     delays = D.fields_delays(read_delivered_lines(spark, input_path, with_file_name=False))
-    report = (
-        D.top_carriers(D.total_delays(delays), n)
-        .select(
-            F.pmod(F.col("month"), F.lit(shards)).alias("shard"),
-            "month",
-            "pos",
-            delay_report_line("month", "carrier", "total_delay").alias("line"),
-        )
-        .cache()
+    report = D.top_carriers(D.total_delays(delays), n).select(
+        F.pmod(F.col("month"), F.lit(shards)).alias("shard"),
+        "month",
+        "pos",
+        delay_report_line("month", "carrier", "total_delay").alias("line"),
     )
+    report = written(report, "delay-report-rows")
     write_modulo_shards(report, output_path, shards, key="month", text="line", order=("month", "pos"))
     return report
 
@@ -58,7 +55,7 @@ def night_airports_ranked_file(
     ``text`` lines in rank order and replaces earlier output.
     """
     flights = read_flights_csv(spark, flights_path).select(*N.MOVEMENT_COLUMNS)
-    ranked = N.ranked_lines(N.union_report(flights, N.read_airports(spark, tables_dir))).cache()
+    ranked = written(N.ranked_lines(N.union_report(flights, N.read_airports(spark, tables_dir))), "ranked-rows")
     write_ranked_text(ranked, output_path, rank="rank", text="text")
     return ranked
 
@@ -73,7 +70,19 @@ def night_airports_csv_export(
     """
     flights = read_flights_csv(spark, flights_path).select(*N.MOVEMENT_COLUMNS)
     airports = read_table(spark, tables_dir, "airport_records").select("iata", "airport")
-    report = N.join_report(flights, airports).cache()
+    report = written(N.join_report(flights, airports), "night-rows")
     write_csv_replacing(report, output_path)
     preview_rows(report, preview)
     return report
+
+
+def delay_extract_files(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Cleaned ``month<TAB>carrier,delay`` lines from delivered text files, one per data line.
+
+    Drops the first line of each input file and aggregates nothing. The input is read
+    once, without a shuffle. Fails without writing if ``output_path``
+    exists. Returns the written lines, ``(line)``.
+    """
+    delays = D.fields_delays(read_delivered_lines(spark, input_path, with_file_name=False))
+    D.extract_text(delays).write.mode("errorifexists").text(output_path)
+    return spark.read.schema("line string").text(output_path)

@@ -16,7 +16,7 @@ from flightdeck.sources import delivered as S
 from flightdeck.sources.airports import airport_names
 from flightdeck.sources.sinks import write_key_value_text
 from flightdeck.sources.tables import read_table
-from flightdeck.storage import fresh_path
+from flightdeck.storage import fresh_path, written
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,8 +58,9 @@ def flight_delay_extract(spark: SparkSession, tables_dir: str, output_path: str
 
     The text form is written to ``output_path`` (a new folder under the shared
     folder when not given); the returned rows keep each line's file and offset.
+    Both come from one pass over the lines.
     """
-    extract = delay_extract(_lines(spark, tables_dir))
+    extract = written(delay_extract(_lines(spark, tables_dir)), "delay-extract-rows")
     write_delay_extract(extract, output_path or fresh_path(spark, "delay-extract"))
     return extract
 

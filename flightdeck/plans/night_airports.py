@@ -11,8 +11,7 @@ Two forms answer the question and can differ:
 
 Every form reads the flights once and shuffles them once, on the airport
 code, with partial counts in each task before the shuffle; what follows is
-bounded (a top k). The airport list is a small dimension, broadcast behind a
-row-count check.
+bounded (a top k). The airport list is a small dimension; Spark picks its join by size.
 """
 
 from __future__ import annotations
@@ -65,14 +64,14 @@ def read_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def union_report_from_counts(counts: DataFrame, airports: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
     """Names first (unlisted codes dropped), then the top ``k`` rows."""
-    named = M.with_airport_names(counts.select("code", "movements"), M.airport_lookup(airports), "inner")
+    named = M.with_airport_names(counts.select("code", "movements"), airports, "inner")
     return top_k(named, union_order(), k).select("code", "airport", "movements")
 
 
 def join_report_from_pairs(pairs: DataFrame, airports: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
     """Top ``k`` codes first, then names (an unlisted code keeps a null name)."""
     top = top_k(pairs.select("code", "movements"), join_order(), k)
-    named = M.with_airport_names(top, M.airport_lookup(airports), "left")
+    named = M.with_airport_names(top, airports, "left")
     return named.orderBy(*union_order()).select("code", "airport", "movements")
 
 
@@ -151,7 +150,7 @@ def both_reports(flights: DataFrame, airports: DataFrame, k: int = REPORT_SIZE)
             )
         )
     ).where(F.col("movements") > 0)
-    names = M.airport_lookup(airports)
+    names = airports
     named = rows.join(names, rows["code"] == names["iata"], "left")
     union_form = F.col("report") == "union"
     named = named.where(~union_form | F.col("iata").isNotNull())
@@ -190,28 +189,22 @@ def approx_top_airports(
 ) -> DataFrame:
     """Approximate top ``k`` listed airports by summer night movements, in bounded memory.
 
-    Movements of unlisted codes are dropped by a semi join against the
-    airport list. Codes are then hashed into ``sketch_groups`` groups, and a
-    frequent-items sketch (``approx_top_k_accumulate``) summarises each
-    group in at most ``sketch_items`` codes, pre-aggregated in every task.
-    The group sketches cover disjoint codes and are combined into one, from
-    which the top codes are read. Each returned count is within
-    ``3.5 / sketch_items`` of all movements counted. The sketch returns
-    ``2 k`` codes so that ``k`` rows remain after codes listed twice are named.
+    Codes are hashed into ``sketch_groups`` groups, and a frequent-items sketch
+    (``approx_top_k_accumulate``) summarises each group in at most ``sketch_items``
+    codes, pre-aggregated in every task. The group sketches cover disjoint codes and are
+    combined into one. All codes that it tracks are read from it; names are joined
+    to those, which drops unlisted codes, and the top rows stay. Each returned count
+    is within ``3.5 / sketch_items`` of all movements counted.
     """
-    names = M.airport_lookup(airports)
-    listed = names.select("iata")
     moves = M.night_movements(flights, M.strict_time)
-    listed_moves = moves.join(listed, moves["code"] == listed["iata"], "left_semi")
-    group_sketches = listed_moves.groupBy(
+    group_sketches = moves.groupBy(
         F.pmod(F.xxhash64("code"), F.lit(sketch_groups)).alias("sketch_group")
     ).agg(F.expr(f"approx_top_k_accumulate(code, {sketch_items})").alias("sketch"))
     merged = group_sketches.agg(F.expr(f"approx_top_k_combine(sketch, {sketch_items})").alias("sketch"))
-    estimates = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * k})"))).select(
+    estimates = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {sketch_items})"))).select(
         F.col("item").alias("code"), F.col("count").cast("bigint").alias("movements")
     )
-    named = M.with_airport_names(estimates, names, "inner")
-    return top_k(named, union_order(), k).select("code", "airport", "movements")
+    return top_k(M.with_airport_names(estimates, airports, "inner"), union_order(), k).select("code", "airport", "movements")
 
 
 def ranked_lines(report: DataFrame) -> DataFrame:
@@ -255,13 +248,13 @@ def join_departures_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_airports_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every counted code with its listed names; unlisted codes dropped; no top-k."""
     counts = count_movements(spark, tables_dir)
-    return M.with_airport_names(counts, M.airport_lookup(read_airports(spark, tables_dir)), "inner")
+    return M.with_airport_names(counts, read_airports(spark, tables_dir), "inner")
 
 
 def join_airports_left(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every counted code with its listed names; unlisted codes kept with a null name."""
     counts = count_movements(spark, tables_dir)
-    return M.with_airport_names(counts, M.airport_lookup(read_airports(spark, tables_dir)), "left")
+    return M.with_airport_names(counts, read_airports(spark, tables_dir), "left")
 
 
 def night_airports_union(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,13 +101,15 @@ def read_flights_csv(spark: SparkSession, path: str) -> DataFrame:
     """Delivered flight CSV files with a header line each, as all-text columns.
 
     Adds ``file_name``. Empty or missing fields are null; blank lines are skipped.
-    An explicit schema avoids a pass over the data to find the columns.
+    Quotes mean nothing and stay part of a value. An explicit schema avoids a pass
+    over the data to find the columns.
     """
     flights = (
         spark.read.format("csv")
         .schema(FLIGHTS_SCHEMA)
         .option("header", True)
         .option("mode", "PERMISSIVE")
+        .option("quote", "")
         .option("recursiveFileLookup", True)
         .load(path)
     )

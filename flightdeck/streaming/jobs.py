@@ -26,12 +26,17 @@ def batch_folder(output_path: str, batch_id: int) -> str:
 
 
 def latest_snapshot(spark: SparkSession, output_path: str) -> DataFrame:
-    """The newest complete snapshot published under ``output_path``."""
-    # Batch folder names sort and compare correctly whether Spark reads them as
-    # zero-padded text or as numbers.
-    snapshots = spark.read.parquet(output_path)
-    newest = snapshots.agg(F.max("batch")).first()[0]
-    return snapshots.where(F.col("batch") == newest).drop("batch")
+    """The newest complete snapshot published under ``output_path``.
+
+    A snapshot is complete once its folder holds the ``_SUCCESS`` file that Spark
+    writes last. Only folder names are listed, and only one folder is read.
+    """
+    finished = spark._jvm.org.apache.hadoop.fs.Path(f"{output_path}/batch=*/_SUCCESS")
+    found = finished.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(finished)
+    folders = [str(status.getPath().getParent()) for status in found or ()]
+    if not folders:
+        raise FileNotFoundError(f"No complete snapshot under {output_path}")
+    return spark.read.parquet(max(folders, key=lambda folder: int(folder.rpartition("=")[2])))
 
 
 def _start(stream: DataFrame, mode: str, publish, checkpoint_path: str, available_now: bool, name: str | None):

@@ -5,40 +5,20 @@ Files written here hold made-up flights built by ``tests.fixtures.flight_line``.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 import pytest
 from pyspark.errors import PySparkException
 
+from flightdeck.operators.delays import subtotals_from_records
 from flightdeck.plans import delivered_files, delivered_lines
 from flightdeck.sources.airports import read_airports_csv
 from flightdeck.sources import delivered as S
 from tests.conftest import canonical, duck
 from tests.fixtures import HEADER, flight_line
 
-# Saved monthly top-3 totals in minutes of the original delay report, month by month.
-SAVED_TOP3 = {
-    1: [("AA", 987572), ("OO", 958223), ("MQ", 802626)],
-    2: [("WN", 946839), ("AA", 909953), ("OO", 814782)],
-    3: [("US", 962082), ("AA", 942645), ("WN", 916754)],
-    4: [("AA", 902600), ("WN", 854334), ("US", 747531)],
-    5: [("AA", 891826), ("WN", 879559), ("MQ", 699559)],
-    6: [("AA", 1474860), ("WN", 1424455), ("MQ", 1063298)],
-    7: [("WN", 1434623), ("AA", 1286772), ("MQ", 924774)],
-    8: [("WN", 1266214), ("AA", 1013147), ("UA", 915979)],
-    9: [("AA", 663724), ("WN", 646211), ("EV", 543164)],
-    10: [("WN", 865255), ("AA", 754499), ("UA", 604281)],
-    11: [("WN", 772442), ("AA", 689010), ("XE", 547788)],
-    12: [("WN", 1384935), ("AA", 1239663), ("MQ", 1120546)],
-}
-# MD5 of the saved report files joined in file order, by number of files.
-SAVED_LAYOUT_MD5 = {
-    1: "4a8ec61a1b503d9d425c9752c66e46d5",
-    2: "b15c6ccd5e6b3ee0ce7a80742f2b278d",
-    4: "230430ae2ade99399bd83d0d6b262a69",
-    8: "5915876f2c0965001b9bc6f4befc50d8",
-}
+# Made-up monthly totals: three carriers a month, in rank order.
+TOP3 = {month: [("AA", 900 + month), ("BB", 500 + month), ("CC", 100 + month)] for month in range(1, 13)}
 
 
 def write_files(root, files: dict[str, list[str]], line_end="\n"):
@@ -50,10 +30,10 @@ def write_files(root, files: dict[str, list[str]], line_end="\n"):
     return str(root)
 
 
-def replay_files(root) -> str:
-    """Delivered files whose monthly top 3 are the saved totals (made-up flights)."""
+def report_files(root) -> str:
+    """Delivered files whose monthly top 3 are ``TOP3`` (made-up flights)."""
     first, second = [HEADER], [HEADER]
-    for month, top in SAVED_TOP3.items():
+    for month, top in TOP3.items():
         target = first if month % 2 else second
         for carrier, total in top:
             target.append(flight_line(str(month), carrier, str(total)))
@@ -66,27 +46,72 @@ def replay_files(root) -> str:
     return str(root)
 
 
-def joined_md5(path) -> str:
+def written_lines(path) -> list[list[str]]:
+    """The lines of each file of an output folder, in file order."""
     parts = sorted(f for f in os.listdir(path) if f.startswith("part-"))
-    digest = hashlib.md5()
-    for part in parts:
-        with open(os.path.join(path, part), "rb") as f:
-            digest.update(f.read())
-    return digest.hexdigest()
+    return [open(os.path.join(path, part), encoding="utf-8").read().splitlines() for part in parts]
 
 
 @pytest.mark.parametrize("shards", [1, 2, 4, 8])
-def test_delay_report_replays_saved_layout(spark, tmp_path, shards):
-    landing = replay_files(tmp_path / "landing")
+def test_delay_report_layout(spark, tmp_path, shards):
     out = str(tmp_path / "report")
-    rows = delivered_files.carrier_delay_report_files(spark, landing, out, shards=shards).collect()
+    rows = delivered_files.carrier_delay_report_files(spark, report_files(tmp_path / "landing"), out, shards=shards).collect()
     assert len(rows) == 36 and all(r.shard == r.month % shards for r in rows)
-    assert len([f for f in os.listdir(out) if f.startswith("part-")]) == min(shards, 12)
-    assert joined_md5(out) == SAVED_LAYOUT_MD5[shards]
+    assert written_lines(out) == [
+        [f"{month}\t{carrier} - {total} min." for month in TOP3 if month % shards == shard for carrier, total in TOP3[month]]
+        for shard in range(shards)
+    ]
+
+
+def test_file_reports_read_new_files_on_every_run(spark, tables, tmp_path):
+    """A second run over the same folder finds the flights of a file that came in between."""
+    landing = str(tmp_path / "landing")
+
+    def flight(code: str) -> str:
+        fields = flight_line("7", "AA", "10").split(",")
+        fields[4], fields[6], fields[16], fields[17] = "2200", "2330", code, code
+        return ",".join(fields)
+
+    code = spark.read.parquet(f"{tables}/airport_records.parquet").where("airport is not null").orderBy("iata").first().iata
+    for run in (1, 2):
+        write_files(landing, {f"{run}.csv": [HEADER, flight(code)]})
+        delays = delivered_files.carrier_delay_report_files(spark, landing, str(tmp_path / f"delays{run}")).collect()
+        assert [r.line for r in delays] == [f"7\tAA - {10 * run} min."]
+        assert written_lines(tmp_path / f"delays{run}") == [[f"7\tAA - {10 * run} min."]]
+        ranked = delivered_files.night_airports_ranked_file(spark, landing, tables, str(tmp_path / "ranked")).orderBy("rank").collect()
+        assert {r.movements for r in ranked} == {2 * run}
+        assert written_lines(tmp_path / "ranked") == [[r.text for r in ranked]]
+        saved = delivered_files.night_airports_csv_export(spark, landing, tables, str(tmp_path / "csv")).collect()
+        assert {r.movements for r in saved} == {2 * run}
+        lines = [line for part in written_lines(tmp_path / "csv") for line in part]
+        assert lines[0] == "code,airport,movements" and lines[1].endswith(f",{2 * run}")
+
+
+def test_delay_extract_from_files(spark, tmp_path):
+    landing = write_files(tmp_path / "landing", {"a.csv": [HEADER, flight_line("03", "XY", "-4"), flight_line("3", "XY", "9"), ""]}, "\r\n")
+    got = delivered_files.delay_extract_files(spark, landing, str(tmp_path / "out"))
+    assert sorted(r.line for r in got.collect()) == ["3\tXY,0", "3\tXY,9"]
+    with pytest.raises(PySparkException):
+        delivered_files.delay_extract_files(spark, landing, str(tmp_path / "out"))
+
+
+def test_missing_month_and_subtotal_without_comma_fail(spark, tmp_path):
+    landing = write_files(tmp_path / "landing", {"a.csv": [HEADER, "no comma here"]})
+    with pytest.raises(PySparkException, match="not an integer"):
+        delivered_files.delay_extract_files(spark, landing, str(tmp_path / "out"))
+    with pytest.raises(PySparkException, match="not a whole number"):
+        subtotals_from_records(spark.createDataFrame([(1, "120")], "month int, carrier_total string")).collect()
+
+
+def test_quotes_are_part_of_flight_values(spark, tmp_path):
+    line = flight_line("7", '"N1', "5")  # a made-up carrier code with a stray quote
+    landing = write_files(tmp_path, {"a.csv": [HEADER, line]})
+    row = S.read_flights_csv(spark, landing).first()
+    assert (row.UniqueCarrier, row.LateAircraftDelay) == ('"N1', "0")
 
 
 def test_delay_report_refuses_existing_output(spark, tmp_path):
-    landing = replay_files(tmp_path / "landing")
+    landing = report_files(tmp_path / "landing")
     out = tmp_path / "report"
     out.mkdir()
     (out / "keep.txt").write_text("earlier output")

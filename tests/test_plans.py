@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from flightdeck.plans import carrier_delays, night_airports
+from flightdeck.plans import carrier_delays, flight_filters, late_deliveries, night_airports
+from tests.conftest import canonical, duck
 
 
 def executed_plan(df) -> str:
@@ -49,3 +50,19 @@ def test_airports_are_broadcast(spark, tables):
 def test_top3_is_limited_inside_each_task(spark, tables):
     plan = executed_plan(carrier_delays.top_delayed_carriers(spark, tables))
     assert "WindowGroupLimit" in plan
+
+
+def test_late_deliveries_match_sql(spark, tables, odd_tables):
+    for folder in (tables, odd_tables):
+        con = duck(folder)
+        for query, sql in [
+            (late_deliveries.dedup_delay_totals, late_deliveries.DEDUP_DELAY_TOTALS_SQL),
+            (late_deliveries.carrier_delay_by_year_month, late_deliveries.CARRIER_DELAY_BY_YEAR_MONTH_SQL),
+            (late_deliveries.late_delivery_report, late_deliveries.LATE_DELIVERIES_SQL),
+        ]:
+            assert canonical(query(spark, folder).collect()) == canonical(con.execute(sql).fetchall())
+
+
+def test_night_halves_read_the_flights_once(spark, tables):
+    plan = flight_filters.union_night_halves(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan parquet") == 1

@@ -95,3 +95,23 @@ def test_latest_snapshot_orders_batches_numerically(spark, tmp_path):
     for batch_id in (2, 9, 10, 11):
         spark.createDataFrame([(batch_id,)], "value int").write.parquet(jobs.batch_folder(out, batch_id))
     assert jobs.latest_snapshot(spark, out).collect() == [(11,)]
+
+
+def test_latest_snapshot_skips_an_unfinished_batch(spark, tmp_path):
+    out = str(tmp_path / "out")
+    for batch_id in (1, 2):
+        spark.createDataFrame([(batch_id,)], "value int").write.parquet(jobs.batch_folder(out, batch_id))
+    (tmp_path / "out" / "batch=000000000002" / "_SUCCESS").unlink()
+    assert jobs.latest_snapshot(spark, out).collect() == [(1,)]
+
+
+def test_a_redone_micro_batch_changes_nothing(spark, tmp_path):
+    """Without its last commit a stream redoes the last micro-batch on restart."""
+    landing, out, ckpt = (str(tmp_path / d) for d in ("landing", "out", "ckpt"))
+    spark.createDataFrame([("f", 0, HEADER), ("f", 9, flight_line("5", "AA", "4"))], "file_name string, byte_offset bigint, line string").write.parquet(landing)
+    for _ in range(2):
+        run(jobs.delay_extract(stream_line_batches(spark, landing), out, ckpt, available_now=True))
+        assert [(r.month, r.delay) for r in spark.read.parquet(f"{out}/rows").collect()] == [(5, 4)]
+        last = max((tmp_path / "ckpt" / "commits").glob("[0-9]*"), key=lambda f: int(f.name))
+        last.unlink()
+        (last.parent / f".{last.name}.crc").unlink(missing_ok=True)
