@@ -87,8 +87,8 @@ def _gradients(network: CharNetwork, codes: np.ndarray, labels: np.ndarray) -> l
 def train(codes: np.ndarray, labels: np.ndarray, recall: float, epochs: int = 12, seed: int = 5) -> CharNetwork:
     """Train on two thirds of the windows; calibrate and set the threshold on the rest.
 
-    The threshold is the highest that still finds the share ``recall`` of the
-    held-out positive windows.
+    A window counts as found where it is more likely positive than not, or
+    from a lower probability if finding the share ``recall`` of the held-out positive windows takes that.
     """
     random = np.random.default_rng(seed)
     order = random.permutation(len(codes))
@@ -110,5 +110,5 @@ def train(codes: np.ndarray, labels: np.ndarray, recall: float, epochs: int = 12
         network.shift -= 0.1 * float(wrong.mean())
     found = np.sort(network.probabilities(codes[held][truth == 1]))
     if len(found):
-        network.threshold = float(found[int((1 - recall) * len(found))])
+        network.threshold = min(0.5, float(found[int((1 - recall) * len(found))]))
     return network

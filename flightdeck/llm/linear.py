@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightdeck.llm.words import text_slices, word_hashes
+from flightdeck.llm.words import span_hashes, text_bytes, text_slices, word_hashes, word_spans
 
 BUCKETS = 1 << 18
 #: Words that tell the classes apart best; the model uses no others.
@@ -48,14 +48,21 @@ class Rows:
         )
 
 
-def word_rows(texts: pa.Array, wanted: np.ndarray | None = None, separators: np.ndarray = _LETTERS_ONLY) -> Rows:
+def word_rows(texts: pa.Array, wanted: np.ndarray | None = None, separators: np.ndarray = _LETTERS_ONLY, stem: int = 0) -> Rows:
     """Distinct words of each text of a slice, parted at all ASCII characters but letters and digits.
 
     ``wanted`` marks the buckets to keep; ``separators`` marks other bytes to part at.
+    With ``stem`` the first so many bytes of each longer word count as a word too.
     """
     hashes, offsets = word_hashes(texts, separators)
-    buckets = (hashes & np.uint64(BUCKETS - 1)).astype(np.int64)
     row = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    if stem and len(hashes):
+        data, ends = text_bytes(texts)
+        starts, stops = word_spans(data, ends, separators)
+        long = stops - starts > stem
+        stems = span_hashes(data, starts[long], starts[long] + stem) >> np.uint64(20)
+        hashes, row = np.concatenate([hashes, stems]), np.concatenate([row, row[long]])
+    buckets = (hashes & np.uint64(BUCKETS - 1)).astype(np.int64)
     if wanted is not None:
         kept = wanted[buckets]
         buckets, row = buckets[kept], row[kept]
@@ -161,7 +168,7 @@ def sampled(rows: DataFrame, most: int) -> DataFrame:
     return F.broadcast(rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
 
 
-def collected_texts(rows: DataFrame) -> tuple[pa.Table, Rows]:
+def collected_texts(rows: DataFrame, stem: int = 0) -> tuple[pa.Table, Rows]:
     """Word rows of a bounded sample with a ``text`` column, and its other columns.
 
     Executors turn the texts into word buckets; only those reach the driver.
@@ -172,7 +179,7 @@ def collected_texts(rows: DataFrame) -> tuple[pa.Table, Rows]:
     def words(batches):
         for batch in batches:
             for start, texts in text_slices(batch["text"]):
-                found = word_rows(texts)
+                found = word_rows(texts, stem=stem)
                 yield pa.RecordBatch.from_arrays(
                     [*(batch[f.name].slice(start, len(texts)) for f in fields),
                      pa.ListArray.from_arrays(found.offsets.astype(np.int32), found.words)],

@@ -25,6 +25,8 @@ LABELLED_ROWS = 10_000
 #: Words that place a toxic English text in a finer category.
 INSULTS = ("idiot", "moron", "stupid", "loser", "clown")
 CONTEMPT = ("trash", "scum", "worthless", "pathetic", "disgusting")
+#: Beginnings of words that count as words too, in bytes: inflected and compound words share them.
+STEM = 6
 CATEGORIES = ("insult", "contempt", "toxic")
 
 
@@ -81,14 +83,14 @@ def score_toxicity(documents: DataFrame, labelled: DataFrame, categories: tuple[
     for each category, and ``toxic``. A null or empty text gets the scores of a
     text without telling words. Without labelled toxic rows nothing is toxic.
     """
-    table, rows = collected_texts(labelled)
+    table, rows = collected_texts(labelled, STEM)
     chain = train_chain(rows, np.column_stack([np.asarray(table[c], np.float64) for c in categories]))
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = chain.words()
         for batch in batches:
             for start, texts in text_slices(batch["text"]):
-                chances = chain.probabilities(word_rows(texts, wanted))
+                chances = chain.probabilities(word_rows(texts, wanted, stem=STEM))
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(start, len(texts)), *map(pa.array, chances.T), pa.array(chances[:, -1] > chain.threshold)],
                     ["doc_id", *(f"p_{c}" for c in categories), "toxic"],
