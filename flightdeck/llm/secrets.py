@@ -10,6 +10,7 @@ threshold are added to the rules' findings, which all stay.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 
 import numpy as np
 import pandas as pd
@@ -52,8 +53,10 @@ def candidates(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in _LONG_TOKEN.finditer(text) if _DIGIT.search(m[0])]
 
 
-def _covered(start: int, end: int, spans: list[Span]) -> bool:
-    return any(start < span[2] and span[0] < end for span in spans)
+def with_overlaps(places: list[tuple[int, int]], spans: list[Span]) -> list[tuple[int, int, bool]]:
+    """Add to each place whether any span overlaps it; a text may hold very many of both."""
+    starts, ends = sorted(span[0] for span in spans), sorted(span[2] for span in spans)
+    return [(start, end, bisect_left(starts, end) > bisect_right(ends, start)) for start, end in places]
 
 
 def find_secrets(texts: list[str], network: CharNetwork | None) -> list[list[Span]]:
@@ -62,8 +65,8 @@ def find_secrets(texts: list[str], network: CharNetwork | None) -> list[list[Spa
     for number, text in enumerate(texts):
         found.append(rule_spans(text))
         if network is not None:
-            for start, end in candidates(text):
-                if not _covered(start, end, found[-1]):
+            for start, end, known in with_overlaps(candidates(text), found[-1]):
+                if not known:
                     windows.append(encode_window(text, start, end))
                     places.append((number, start, end))
     if windows:
@@ -84,8 +87,9 @@ def train_network(documents: DataFrame, findings: int = LABELLED_FINDINGS) -> Ch
     def labelled_windows(texts: pd.Series) -> pd.Series:
         def windows(text):
             text = text or ""
-            spans = candidates(text) and rule_spans(text)
-            return [bytes([_covered(a, b, spans)]) + encode_window(text, a, b).tobytes() for a, b in candidates(text)]
+            places = candidates(text)
+            marked = with_overlaps(places, rule_spans(text) if places else [])
+            return [bytes([known]) + encode_window(text, a, b).tobytes() for a, b, known in marked]
 
         return texts.map(windows, na_action=None)
 
