@@ -29,7 +29,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates; rows without an id stay."""
+    """Keep one document of each group of near duplicates.
+
+    Rows without an id stay, and so does every row that carries the kept document's id.
+    """
     repeats = near_duplicates(docs).where("not kept and doc_id is not null").select("doc_id").distinct()
     return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
 
