@@ -20,7 +20,16 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from flightdeck.plans import carrier_delays, delivered_files, delivered_lines, field_values, flight_filters, night_airports
+from flightdeck.plans import (
+    carrier_delays,
+    carrier_history,
+    delivered_files,
+    delivered_lines,
+    field_values,
+    flight_filters,
+    flight_table,
+    night_airports,
+)
 from flightdeck.sources.sinks import write_csv_replacing
 
 REPORTS = {
@@ -31,6 +40,9 @@ REPORTS = {
     "top_carriers_from_subtotals": carrier_delays.top_carriers_from_subtotals,
     "top_carriers_flights_and_subtotals": carrier_delays.top_carriers_flights_and_subtotals,
     "delay_subtotals_per_file": carrier_delays.delay_subtotals_per_file,
+    "carrier_punctuality_report": carrier_history.carrier_punctuality_report,
+    "carrier_delay_revisions": carrier_history.carrier_delay_revisions,
+    "load_flight_deliveries": flight_table.load_flight_deliveries,
     "night_airports_union": night_airports.night_airports_union,
     "night_airports_join": night_airports.night_airports_join,
     "night_airports_both_reports": night_airports.night_airports_both_reports,

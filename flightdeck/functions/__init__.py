@@ -18,6 +18,7 @@ from flightdeck.functions.parsing import (
     parse_hhmm_or_default,
     parse_int_lenient,
     parse_int_strict,
+    parse_plain_int,
     parse_whole_number,
     split_fields,
     strip_line_end,
@@ -45,6 +46,7 @@ __all__ = [
     "parse_hhmm_or_default",
     "parse_int_lenient",
     "parse_int_strict",
+    "parse_plain_int",
     "parse_whole_number",
     "split_fields",
     "strip_line_end",

@@ -75,6 +75,12 @@ def parse_int_lenient(value: Column | str) -> Column:
     return F.regexp_extract(_col(value), LENIENT_INT_PATTERN, 1).try_cast("int")
 
 
+def parse_plain_int(value: Column | str) -> Column:
+    """An integer of ASCII digits with at most a minus sign before them, within 32 bits, else null."""
+    v = _col(value)
+    return F.when(F.translate(v, ASCII_DIGITS, "").isin("", "-"), v.try_cast("int"))
+
+
 def parse_int_strict(value: Column | str, what: str = "value") -> Column:
     """An optionally signed decimal integer; any other non-null text fails the job.
 

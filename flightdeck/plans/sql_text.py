@@ -10,6 +10,11 @@ def digits_int(column: str) -> str:
     return f"(CASE WHEN regexp_full_match({column}, '[0-9]+') THEN TRY_CAST({column} AS INTEGER) END)"
 
 
+def plain_int(column: str) -> str:
+    """ASCII digits with at most a minus sign before them, within 32 bits, else NULL."""
+    return f"(CASE WHEN regexp_full_match({column}, '-?[0-9]+') THEN TRY_CAST({column} AS INTEGER) END)"
+
+
 def delay(column: str) -> str:
     """An arrival delay: the all-digit value, else 0."""
     return f"coalesce({digits_int(column)}, 0)"
