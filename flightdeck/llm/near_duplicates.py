@@ -42,8 +42,8 @@ def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(offsets))
             distinct = np.sort((rows << np.uint64(52)) | (shingles >> np.uint64(12)))
             distinct = distinct[np.diff(distinct, prepend=distinct[:1] + np.uint64(1)) != 0]
-            stops = np.searchsorted(distinct, np.arange(1, len(texts) + 1, dtype=np.uint64) << np.uint64(52))
-            sizes = np.diff(stops, prepend=0)
+            sizes = np.bincount((distinct >> np.uint64(52)).astype(np.int64), minlength=len(texts))
+            stops = np.cumsum(sizes)
             tokens = distinct << np.uint64(12)
             filled = sizes > 0
             starts = (stops - sizes)[filled]

@@ -64,6 +64,12 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(r.n_shingles == len(sets[r.doc_id]) and r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_every_one_of_many_short_texts_is_signed(spark):
+    texts = [f"short text number {i % 4900} of many" for i in range(5000)]
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (2, i % 4900) for i in range(5000)}
+
+
 @pytest.mark.parametrize("node_documents", [20])
 def test_near_copies_of_one_text_in_large_nodes_form_one_group(spark, monkeypatch, node_documents):
     from flightdeck.llm import near_duplicates as module
