@@ -21,6 +21,9 @@ from flightdeck.llm.secrets import train_network, without_secrets
 from flightdeck.sources.tables import read_table
 from flightdeck.storage import written
 
+#: Per cent of their united shingles that documents share at least if only one of them is kept.
+SAME_PERCENT = 80
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the co-trained quality classifier rejects."""
@@ -33,7 +36,7 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
     Rows without an id stay, and so does every row that carries the kept document's id.
     """
-    repeats = near_duplicates(docs).where("not kept and doc_id is not null").select("doc_id").distinct()
+    repeats = near_duplicates(docs, percent=SAME_PERCENT).where("not kept and doc_id is not null").select("doc_id").distinct()
     return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
 
 
