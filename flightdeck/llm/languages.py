@@ -16,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.llm.linear import BUCKETS, collected_texts, sampled, word_rows
+from flightdeck.llm.linear import BUCKETS, collected_texts, word_rows
 from flightdeck.llm.words import text_slices
 from flightdeck.sources.tables import read_table
 from flightdeck.storage import written
 
-#: Texts of known language that the word likelihoods are learned from at most.
-LABELLED_ROWS = 8_000
+#: About how many texts of each language the word likelihoods are learned from at most; rarer languages give all theirs.
+LABELLED_ROWS = 2_000
 #: Pages that the next wider group counts for in a group's language shares.
 SMOOTHING = 5.0
 #: Distinct words that count in full; longer texts weigh no more, as their words are not independent.
@@ -131,5 +131,7 @@ def identify_languages(pages: DataFrame, labelled: DataFrame) -> DataFrame:
 def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every row of ``pages``; word likelihoods come from ``documents`` of stated language."""
     documents = read_table(spark, tables_dir, "documents").where("text is not null and lang is not null")
-    labelled = documents.join(sampled(documents.select("doc_id"), LABELLED_ROWS), "doc_id").select("doc_id", "text", "lang")
+    sizes = documents.groupBy("lang").agg(F.count("*").alias("size"))
+    chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
+    labelled = documents.join(F.broadcast(sizes), "lang").where(chance * F.col("size") < LABELLED_ROWS).select("doc_id", "text", "lang")
     return identify_languages(read_table(spark, tables_dir, "pages"), labelled)
