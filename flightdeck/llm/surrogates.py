@@ -22,14 +22,47 @@ KINDS = ("email", "address", "card", "phone", "name")
 #: Titles that announce a name; they stay, and with them the person's gender.
 TITLES = "Mr Mrs Ms Miss Dr Herr Frau Monsieur Madame Mme Señor Señora Sr Sra Г-н Г-жа Κος Κα".split()
 
+#: Words before a name in greetings, requests and introductions, and closings before a signature.
+GREETINGS = (
+    "Dear|Hi|Hello|Hey|Contact|Attn:?|Ask for|[Mm]y name is|Hallo|Liebe|Lieber|[Ii]ch heiße|[Mm]ein Name ist|Bonjour|Cher|Chère|"
+    "[Jj]e m'appelle|Hola|Querido|Querida|Estimado|Estimada|[Mm]e llamo|Уважаемый|Уважаемая|[Мм]еня зовут"
+)
+CLOSINGS = (
+    "[Rr]egards|[Ss]incerely|[Yy]ours truly|[Yy]ours faithfully|[Bb]est wishes|Cheers|Grüßen?|Cordialement|Saludos|Atentamente|С уважением"
+)
+#: Given names that are seldom other words; a capitalised word after one is taken for a family name.
+GIVEN_NAMES = (
+    "James John Robert Michael William David Richard Joseph Thomas Charles Christopher Daniel Matthew Anthony Steven Paul Andrew Joshua "
+    "Kenneth Kevin Brian George Edward Ronald Timothy Jason Jeffrey Ryan Jacob Gary Nicholas Eric Jonathan Stephen Larry Justin Scott "
+    "Brandon Benjamin Samuel Gregory Alexander Patrick Peter Henry Simon Martin Oliver Mary Patricia Jennifer Linda Elizabeth Barbara "
+    "Susan Jessica Sarah Karen Lisa Nancy Betty Margaret Sandra Ashley Kimberly Emily Donna Michelle Carol Amanda Dorothy Melissa "
+    "Deborah Stephanie Rebecca Sharon Laura Cynthia Kathleen Amy Angela Shirley Anna Emma Nicole Helen Samantha Katherine Christine "
+    "Rachel Carolyn Janet Catherine Maria Heather Diane Julie Joyce Victoria Kelly Alice Julia Sophie Charlotte Hans Klaus Jürgen "
+    "Wolfgang Stefan Andreas Matthias Uwe Günter Ursula Monika Petra Sabine Renate Heike Katrin Jean Pierre Michel Philippe Jacques "
+    "François Nicolas Julien Marie Nathalie Isabelle Sylvie Françoise Céline Camille José Juan Carlos Luis Javier Miguel Pedro Pablo "
+    "Diego Fernando Carmen Ana Lucía Marta Elena Ahmed Mohammed Muhammad Ali Fatima Aisha Omar Hassan Wei Priya Rahul Sanjay Yuki "
+    "Hiroshi Александр Сергей Дмитрий Алексей Андрей Иван Анна Мария Елена Ольга Наталья Татьяна Γιώργος Γιάννης Μαρία Ελένη"
+).split()
+
 _NUMBERS = re.compile(
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<address>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w.]*\d))"
     r"|(?P<card>(?<!\w)\d(?:[ -]?\d){12,18}(?!\w))"
-    r"|(?P<phone>(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,5}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}(?!\w))"
+    r"|(?P<phone>(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?\d{1,5}(?:[ .-]?\d{1,5}){1,7}(?!\w)"
+    r"|(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,5}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}(?!\w))"
 )
 _WORD = r"[^\W\d_](?:[\w'’-]*\w)?"
 _NAMES = re.compile(rf"(?<!\w)(?:{'|'.join(TITLES)})\.? ({_WORD}(?: {_WORD})?)")
+_CAPITAL = r"(?=[^\W\d_a-zà-öø-ÿа-яёά-ώ])"
+_FULL_NAME = rf"{_CAPITAL}{_WORD}(?: (?:[A-Z]\. )?{_CAPITAL}{_WORD}){{0,2}}"
+_UNTITLED = [
+    re.compile(rf"(?<!\w)(?:{GREETINGS}) ({_FULL_NAME})(?=[ \t]*(?:[,.!:;\n]|$))"),
+    re.compile(rf"(?<!\w)(?:{CLOSINGS})[,.]?\s*\n\s*({_FULL_NAME})(?=[ \t]*(?:[,.\n]|$))"),
+    re.compile(rf"(?<!\w)({_CAPITAL}{_WORD} (?:[A-Z]\. )?{_CAPITAL}{_WORD}),? ?[<(\[]?(?=[\w.+-]{{1,64}}@\w)"),
+    re.compile(rf"(?<!\w)((?:{'|'.join(GIVEN_NAMES)})(?: (?:[A-Z]\. )?{_CAPITAL}{_WORD})?)(?!\w)"),
+]
+#: Words that greetings and closings address without naming anyone.
+_NOBODY = set("All Everyone Everybody Team Sir Madam Sirs Customer Customers Friend Friends Us There World Support Sales".split()) | set(TITLES)
 _SPARE = re.compile(r"[0-9@]")
 #: Alphabets whose letters replace each other: digits, then vowels and other letters by script and case.
 _ALPHABETS = [
@@ -100,7 +133,8 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
 def replace_personal_data(text: str, key: bytes) -> tuple[str, list[str]]:
     """The text with replacements, and the kind of every value replaced, in no set order.
 
-    A name found after a title is replaced wherever its words stand in the text.
+    Names are found after titles, greetings and closings, before a mail address, and by
+    common given names. A name is replaced wherever its words stand in the text.
     """
     found: list[str] = []
 
@@ -112,6 +146,8 @@ def replace_personal_data(text: str, key: bytes) -> tuple[str, list[str]]:
         return surrogate(match.lastgroup, match[0], key)
 
     names = {word for match in _NAMES.findall(text) for word in match.split(" ") if word[0].isupper()}
+    for pattern in _UNTITLED:
+        names.update(word for match in pattern.findall(text) for word in match.split(" ") if word[-1] != "." and word not in _NOBODY)
     if _SPARE.search(text):
         text = _NUMBERS.sub(replaced, text)
     if names:
