@@ -3,7 +3,8 @@
 Texts become templates: numbers, names and units turn into typed placeholders. Runs of
 eight template words are hash-joined between the corpus and the benchmark. The
 values behind the placeholders of joined runs must then map one to one, as
-they do where a question was copied with its values exchanged.
+they do where a question was copied with its values exchanged. Each place where a text
+holds the question is judged on its own.
 """
 
 from __future__ import annotations
@@ -105,7 +106,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``;
     other columns are ignored. Returns one row per document and question found in it:
     ``doc_id``, ``item_id``, ``covered`` (share of the question's windows) and
-    ``consistent`` (share of its placeholder values that map one to one). Null and empty
+    ``consistent`` (share of its placeholder values that map to one value each), at the place that holds most. Null and empty
     texts hold nothing; a question of under eight words is found only as a whole text.
     Rows that share an id count as one document or question; rows without one are left out.
     """
@@ -114,20 +115,25 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     buckets = np.zeros(1 << FILTER_BITS, bool)
     buckets[np.asarray(questions.select(bucket).distinct().toArrow()["bucket"], np.int64)] = True
     found = template_windows(documents.where("doc_id is not null"), "doc_id", buckets).join(questions, "window")
-    pair = ["doc_id", "item_id"]
-    covered = found.groupBy(*pair, "asked_at").agg(F.first("slots").alias("slots"), F.first("asked").alias("asked"))
+    # Words may have been put in or left out, so the windows of a pair are also judged together, as shift null.
+    shifts = F.explode(F.array(F.col("place") - F.col("asked_at"), F.lit(None)))
+    pair = ["doc_id", "item_id", "shift"]
+    first = F.min_by(F.struct("slots", "asked"), "place")
+    covered = found.withColumn("shift", shifts).groupBy(*pair, "asked_at").agg(first.alias("first")).select(*pair, "asked_at", "first.*")
     held = covered.groupBy(pair).agg(
         F.count("*").alias("windows"), F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("asked", "slots")))).alias("values")
     )
     sizes = questions.groupBy("item_id").agg(F.countDistinct("asked_at").alias("size"))
     one_to_one = F.greatest(F.size("values"), F.lit(1))
-    distinct = F.least(F.size(F.array_distinct("values.asked")), F.size(F.array_distinct("values.slots")))
-    return (
+    distinct = F.size(F.array_distinct("values.asked"))
+    places = (
         held.join(sizes, "item_id")
         .select(*pair, (F.col("windows") / F.col("size")).alias("covered"),
                 F.when(F.size("values") == 0, 1.0).otherwise(distinct / one_to_one).alias("consistent"))
         .where((F.col("covered") >= COVERED_SHARE) & (F.col("consistent") >= CONSISTENT_SHARE))
     )
+    best = F.max(F.struct("covered", "consistent")).alias("best")
+    return places.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -119,3 +119,19 @@ def test_questions_are_found_with_other_values_but_not_with_mixed_ones(spark):
         spark.createDataFrame(documents, "doc_id bigint, text string"), spark.createDataFrame(benchmark, "item_id bigint, text string")
     ).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 7), (2, 7)}
+
+
+def contaminated(spark, documents, questions):
+    found = find_contamination(
+        spark.createDataFrame(list(enumerate(documents)), "doc_id bigint, text string"),
+        spark.createDataFrame(list(enumerate(questions)), "item_id bigint, text string"),
+    ).collect()
+    return sorted((r.doc_id, r.item_id) for r in found)
+
+
+def test_every_place_of_a_question_counts_and_values_may_become_equal(spark):
+    question = "If {0} has {1} apples and gives {2} of them to {3} then how many apples does {4} keep?"
+    asked = question.format("Alice", 3, 4, "Bob", "Alice")
+    mixed = question.format("Carol", 77, 9, "Dave", "Erin")
+    documents = [f"{mixed} {asked}", f"{asked} {mixed}", question.format("Carol", 5, 5, "Dave", "Carol"), f"{mixed} {mixed}"]
+    assert contaminated(spark, documents, [asked]) == [(0, 0), (1, 0), (2, 0)]
