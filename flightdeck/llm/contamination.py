@@ -21,8 +21,10 @@ from flightdeck.llm.words import span_hashes, text_bytes, text_slices, window_ha
 from flightdeck.sources.tables import read_table
 
 WINDOW_WORDS = 8
-#: Windows with more placeholders than this say too little about a question.
+#: Windows with more placeholders than this say too little about a question, and must agree word by word.
 MOST_SLOTS = 4
+#: Questions of fewer words are found only as whole texts, as such phrases stand in texts of any kind.
+SHORTEST_WORDS = 3
 #: Share of a question's windows that a document must hold, and share of its values that must map consistently.
 COVERED_SHARE = 0.5
 CONSISTENT_SHARE = 0.9
@@ -71,33 +73,42 @@ def template_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return hashes[kept], np.concatenate([[0], np.cumsum(kept)])[row_first], kinds[kept], plain[kept]
 
 
-def template_windows(rows: DataFrame, key: str, buckets: np.ndarray | None = None) -> DataFrame:
+def template_windows(rows: DataFrame, key: str, buckets: np.ndarray | None = None, short: Iterable[int] = ()) -> DataFrame:
     """Every window of template words: ``key``, ``window`` (its hash), ``place`` in the text, ``slots`` (its values).
 
-    ``buckets`` marks the hash buckets worth returning.
+    A window with placeholders is also returned by its plain words, with ``exact`` set, and one
+    with more than ``MOST_SLOTS`` only so. ``buckets`` marks the hash buckets worth returning;
+    ``short`` has further lengths, whose windows are returned by their plain words.
     """
+    lengths = [WINDOW_WORDS, *short]
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch[key]
             for start, texts in text_slices(batch["text"]):
                 words, offsets, kinds, plain = template_words(texts)
-                hashes, ends, at = window_hashes(words, offsets, WINDOW_WORDS)
                 slots = np.concatenate([[0], np.cumsum(kinds > 0)])
-                last = np.minimum(at + WINDOW_WORDS, np.repeat(offsets[1:], np.diff(ends)))
-                kept = slots[last] - slots[at] <= MOST_SLOTS
-                if buckets is not None:
-                    kept &= buckets[hashes >> np.uint64(64 - FILTER_BITS)]
-                kept = np.flatnonzero(kept)
-                owners = np.searchsorted(ends, kept, "right") - 1
-                values = [plain[a:b][kinds[a:b] > 0].view(np.int64) for a, b in zip(at[kept], last[kept])]
-                yield pa.RecordBatch.from_arrays(
-                    [keys.take(pa.array(owners + start)), pa.array(hashes[kept].view(np.int64)), pa.array(kept - ends[owners]),
-                     pa.array(values, pa.list_(pa.int64()))],
-                    [key, "window", "place", "slots"],
-                )
-
-    return rows.select(key, "text").mapInArrow(windows, f"{key} bigint, window bigint, place bigint, slots array<bigint>")
+                for length, exact in [(WINDOW_WORDS, False), *((length, True) for length in lengths)]:
+                    hashes, ends, at = window_hashes(plain if exact else words, offsets, length)
+                    last = np.minimum(at + length, np.repeat(offsets[1:], np.diff(ends)))
+                    held = slots[last] - slots[at]
+                    if length < WINDOW_WORDS:
+                        kept = last - at == length
+                    else:
+                        kept = held > 0 if exact else held <= MOST_SLOTS
+                    if buckets is not None:
+                        kept &= buckets[hashes >> np.uint64(64 - FILTER_BITS)]
+                    kept = np.flatnonzero(kept)
+                    owners = np.searchsorted(ends, kept, "right") - 1
+                    values = [plain[a:b][kinds[a:b] > 0].view(np.int64) for a, b in zip(at[kept], last[kept])]
+                    yield pa.RecordBatch.from_arrays(
+                        [keys.take(pa.array(owners + start)), pa.array(hashes[kept].view(np.int64)), pa.array(kept - ends[owners]),
+                         pa.array(values, pa.list_(pa.int64())), pa.array(np.full(len(kept), exact)), pa.array((last - at)[kept])],
+                        [key, "window", "place", "slots", "exact", "length"],
+                    )
+
+    schema = f"{key} bigint, window bigint, place bigint, slots array<bigint>, exact boolean, length bigint"
+    return rows.select(key, "text").mapInArrow(windows, schema)
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -107,28 +118,42 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     other columns are ignored. Returns one row per document and question found in it:
     ``doc_id``, ``item_id``, ``covered`` (share of the question's windows) and
     ``consistent`` (share of its placeholder values that map to one value each), at the place that holds most. Null and empty
-    texts hold nothing; a question of under eight words is found only as a whole text.
+    texts hold nothing. A question of three to seven words is found where it stands word by
+    word, and any question of under eight as a whole text, also with other values.
     Rows that share an id count as one document or question; rows without one are left out.
     """
-    questions = template_windows(benchmark.where("item_id is not null"), "item_id").withColumnsRenamed({"slots": "asked", "place": "asked_at"})
+    questions = template_windows(benchmark.where("item_id is not null"), "item_id").withColumnsRenamed(
+        {"slots": "asked", "place": "asked_at", "exact": "asked_exact", "length": "asked_length"}
+    )
+    short = questions.where(F.col("asked_length").between(SHORTEST_WORDS, WINDOW_WORDS - 1)).select("asked_length").distinct()
     bucket = F.shiftrightunsigned("window", 64 - FILTER_BITS).cast("int").alias("bucket")
     buckets = np.zeros(1 << FILTER_BITS, bool)
     buckets[np.asarray(questions.select(bucket).distinct().toArrow()["bucket"], np.int64)] = True
-    found = template_windows(documents.where("doc_id is not null"), "doc_id", buckets).join(questions, "window")
+    found = template_windows(documents.where("doc_id is not null"), "doc_id", buckets, [r[0] for r in short.collect()]).join(questions, "window")
     # Words may have been put in or left out, so the windows of a pair are also judged together, as shift null.
     shifts = F.explode(F.array(F.col("place") - F.col("asked_at"), F.lit(None)))
     pair = ["doc_id", "item_id", "shift"]
-    first = F.min_by(F.struct("slots", "asked"), "place")
-    covered = found.withColumn("shift", shifts).groupBy(*pair, "asked_at").agg(first.alias("first")).select(*pair, "asked_at", "first.*")
+    template = ~F.col("asked_exact")
+    # A window that agrees word by word has the question's own values, whatever counts as a value in the text.
+    agreed = F.when(F.col("asked_exact") | F.col("exact") | (F.size("slots") != F.size("asked")), F.col("asked")).otherwise(F.col("slots"))
+    first = F.min_by(F.struct(agreed.alias("slots"), "asked"), "place")
+    covered = (
+        found.withColumn("shift", shifts).groupBy(*pair, "asked_at")
+        .agg(first.alias("first"), F.max(template).alias("template")).select(*pair, "asked_at", "template", "first.*")
+    )
     held = covered.groupBy(pair).agg(
-        F.count("*").alias("windows"), F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("asked", "slots")))).alias("values")
+        F.count("*").alias("windows"), F.count_if("template").alias("templates"), F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("asked", "slots")))).alias("values")
+    )
+    sizes = questions.groupBy("item_id").agg(
+        F.countDistinct("asked_at").alias("size"), F.count_if(template).alias("template_size")
     )
-    sizes = questions.groupBy("item_id").agg(F.countDistinct("asked_at").alias("size"))
+    # Windows that must agree word by word do not count against a question with other values.
+    share = F.greatest(F.col("windows") / F.col("size"), F.try_divide("templates", "template_size"))
     one_to_one = F.greatest(F.size("values"), F.lit(1))
     distinct = F.size(F.array_distinct("values.asked"))
     places = (
         held.join(sizes, "item_id")
-        .select(*pair, (F.col("windows") / F.col("size")).alias("covered"),
+        .select(*pair, share.alias("covered"),
                 F.when(F.size("values") == 0, 1.0).otherwise(distinct / one_to_one).alias("consistent"))
         .where((F.col("covered") >= COVERED_SHARE) & (F.col("consistent") >= CONSISTENT_SHARE))
     )

@@ -129,6 +129,17 @@ def contaminated(spark, documents, questions):
     return sorted((r.doc_id, r.item_id) for r in found)
 
 
+def test_questions_in_capitals_full_of_numbers_or_short_are_found(spark):
+    questions = [
+        "WHICH OF THE FOLLOWING PLANETS HAS THE LARGEST NUMBER OF KNOWN MOONS TODAY?",
+        "Add 3 kg and 4 kg and 5 kg and 6 kg and 7 kg and 8 kg",
+        "Who painted the night watch?",
+    ]
+    documents = [f"Some words come first. {question} And some more words follow here." for question in questions]
+    documents += [questions[0].lower(), "Who painted the fence in the night? Watch out for wet paint on it."]
+    assert contaminated(spark, documents, questions) == [(0, 0), (1, 1), (2, 2), (3, 0)]
+
+
 def test_every_place_of_a_question_counts_and_values_may_become_equal(spark):
     question = "If {0} has {1} apples and gives {2} of them to {3} then how many apples does {4} keep?"
     asked = question.format("Alice", 3, 4, "Bob", "Alice")
