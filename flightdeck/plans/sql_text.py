@@ -33,6 +33,18 @@ def lenient_int(column: str) -> str:
     )
 
 
+def clock(column: str) -> str:
+    """Minutes since midnight of an HHMM time of digits, else NULL; 2400 is 1440."""
+    hhmm = digits_int(column)
+    return f"(CASE WHEN {hhmm} % 100 < 60 AND {hhmm} <= 2400 THEN {hhmm} // 100 * 60 + {hhmm} % 100 END)"
+
+
+def flight_date() -> str:
+    """The flight's date in days since the start of 1970, else NULL."""
+    parts = " || '-' || ".join(f"CAST({digits_int(column)} AS VARCHAR)" for column in ("Year", "Month", "DayofMonth"))
+    return f"CAST(TRY_CAST({parts} AS DATE) - DATE '1970-01-01' AS BIGINT)"
+
+
 def night(time_sql: str) -> str:
     """The night window from 21:00 to 06:00, both ends included."""
     return f"({time_sql} >= 2100 OR {time_sql} <= 600)"

@@ -4,15 +4,16 @@ Two forms are handled:
 
 * a *lines table* with one row per physical line, ``(file_name, byte_offset,
   line)``, where the first line of each file has offset 0; and
-* the raw files themselves, read by Spark's splittable CSV reader, which drops
-  the first line of every file (``header=True`` acts per file) and skips
-  blank lines.
+* the raw files themselves, read as text. The first line of every file is dropped,
+  even if it is blank, and later blank lines are skipped.
 
 Fields are split at every comma; quotes mean nothing in these files.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,29 +73,40 @@ def flights_from_lines(lines: DataFrame, columns: tuple[str, ...] = FLIGHT_COLUM
     )
 
 
+def drop_first_lines(files: DataFrame, with_file_name: bool = True) -> DataFrame:
+    """Split data lines of text files: all but each file's first line and empty lines.
+
+    ``files`` comes from Spark's text source, batch or streaming. A task reads each part of a file from its
+    start, so a file's first line is the first row of the part that begins at offset 0. Returns ``(file_name, fields)``, or ``(fields)``.
+    """
+
+    def later_lines(batches):
+        before = None
+        for batch in batches:
+            if batch.num_rows:
+                file = batch["file"].to_numpy()
+                first = np.append(before != file[0], file[1:] != file[:-1]) & (batch["start"].to_numpy() == 0)
+                before = file[-1]
+                yield batch.filter(pa.array(~first)).drop_columns(["file", "start"])
+
+    name = [F.col("_metadata.file_path").alias("file_name")] if with_file_name else []
+    marked = files.select(
+        *name, F.col("value").alias("line"), F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start")
+    )
+    lines = marked.mapInArrow(later_lines, "file_name string, line string" if with_file_name else "line string")
+    text = strip_line_end("line")
+    return lines.where(text != "").select(*lines.columns[:-1], split_fields(text).alias("fields"))
+
+
 def read_delivered_lines(spark: SparkSession, path: str, with_file_name: bool = True) -> DataFrame:
     """Data lines of delivered text files as ``(file_name, fields)``, or ``(fields)``.
 
-    The first line of each file is dropped, whether or not it is a header, and
-    blank lines are skipped. Folders are read recursively (deliveries are
-    usually filed by month). Each line is read whole (a separator and quote
-    that never occur in text lines) and then split at every comma, so the
-    fields are exactly as written. Files are split across tasks as usual.
+    The first line of each file is dropped, whatever it holds, and empty lines are skipped. Folders are read recursively
+    (deliveries are usually filed by month). Lines are split at every comma, so
+    the fields are exactly as written. Files are split across tasks as usual.
     """
-    raw = (
-        spark.read.format("csv")
-        .schema("line string")
-        .option("header", True)
-        .option("sep", "\u0001")
-        .option("quote", "")
-        .option("escape", "\u0002")
-        .option("recursiveFileLookup", True)
-        .load(path)
-    )
-    fields = split_fields("line").alias("fields")
-    if not with_file_name:
-        return raw.select(fields)
-    return raw.select(F.col("_metadata.file_path").alias("file_name"), fields)
+    files = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(path)
+    return drop_first_lines(files, with_file_name)
 
 
 def read_flights_csv(spark: SparkSession, path: str) -> DataFrame:

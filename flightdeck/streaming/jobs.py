@@ -75,6 +75,35 @@ def carrier_delay_ranking(
     return _start(totals, "complete", publish, checkpoint_path, available_now, name)
 
 
+def distinct_delay_totals(
+    lines: DataFrame,
+    output_path: str,
+    checkpoint_path: str,
+    available_now: bool = False,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Add up monthly carrier delays as lines stream in, each distinct line once however often and late it comes again.
+
+    ``lines`` is a streaming DataFrame with ``fields``, such as :func:`flightdeck.streaming.sources.stream_delivered_text`.
+    The checkpoint keeps two 64-bit hashes of every line for good, as a repeat may come at any time, so choose the
+    RocksDB state store for large streams. Each micro-batch publishes the subtotals of its new
+    lines; :func:`current_delay_totals` adds them up.
+    """
+    marks = [F.xxhash64(F.lit(seed), "fields").alias(f"line_{seed}") for seed in (1, 2)]
+    new = lines.select("fields", *marks).dropDuplicates(["line_1", "line_2"])
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        D.total_delays(D.fields_delays(batch)).write.mode("overwrite").parquet(batch_folder(output_path, batch_id))
+
+    return _start(new, "append", publish, checkpoint_path, available_now, name)
+
+
+def current_delay_totals(spark: SparkSession, output_path: str) -> DataFrame:
+    """``(month, carrier, total_delay)`` over all subtotals that :func:`distinct_delay_totals` has published."""
+    published = spark.read.schema("month int, carrier string, total_delay bigint").parquet(f"{output_path}/batch=*")
+    return D.total_delays(published, value="total_delay")
+
+
 def night_movement_counts(
     flights: DataFrame,
     output_path: str,

@@ -195,3 +195,19 @@ def test_airport_csv_reader_keeps_commas_quotes_and_spaces(spark, tmp_path):
     assert got == [
         ("AAA", "Alpha, Intl"), ("BBB", 'Bravo "Big" Field'), ("CCC", "Charlie Regional  "), ("DDD", None),
     ]
+
+
+def test_a_blank_first_line_costs_no_data(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("\n".join(["", flight_line("5", "AA", "4"), "", flight_line("6", "BB", "1")]) + "\r\n", newline="")
+    (tmp_path / "in" / "b.csv").write_text(f"{HEADER}\n")
+    (tmp_path / "in" / "c.csv").write_text("")
+    rows = S.read_delivered_lines(spark, str(tmp_path / "in")).collect()
+    assert sorted((row.file_name.rpartition("/")[2], row.fields[1], len(row.fields)) for row in rows) == [("a.csv", "5", 29), ("a.csv", "6", 29)]
+
+
+def test_a_line_of_spaces_fails_the_job(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text(f"{HEADER}\n   \n")
+    with pytest.raises(Exception, match="month field is not an integer"):
+        delivered_files.delay_extract_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))

@@ -5,6 +5,9 @@ Every landed line and record is made up for the test.
 
 from __future__ import annotations
 
+import os
+import time
+
 from flightdeck.operators import delays as D
 from flightdeck.streaming import jobs
 from flightdeck.streaming.sources import (
@@ -115,3 +118,28 @@ def test_a_redone_micro_batch_changes_nothing(spark, tmp_path):
         last = max((tmp_path / "ckpt" / "commits").glob("[0-9]*"), key=lambda f: int(f.name))
         last.unlink()
         (last.parent / f".{last.name}.crc").unlink(missing_ok=True)
+
+
+def test_an_old_file_in_a_later_wave_counts(spark, tmp_path):
+    landing, out, ckpt = (tmp_path / p for p in ("landing", "out", "ckpt"))
+    landing.mkdir()
+    for name, delay, age_days in (("new.csv", "100", 0), ("old.csv", "5", 400)):
+        file = landing / name
+        file.write_text(f"{HEADER}\n{flight_line('5', 'AA', delay)}\n")
+        os.utime(file, (time.time() - age_days * 86_400,) * 2)
+        run(jobs.carrier_delay_ranking(D.fields_delays(stream_delivered_text(spark, str(landing))), str(out), str(ckpt), available_now=True))
+    assert jobs.latest_snapshot(spark, str(out)).collect() == [(5, "AA", 105, 1)]
+
+
+def test_lines_delivered_again_count_once_even_after_a_restart(spark, tmp_path):
+    landing, out, ckpt = (tmp_path / p for p in ("landing", "out", "ckpt"))
+    landing.mkdir()
+    waves = [
+        ("a.csv", [flight_line("1", "AA", "10"), flight_line("1", "AA", "10")]),
+        ("a-again.csv", [flight_line("1", "AA", "10"), flight_line("1", "AA", "3"), flight_line("2", "BB", "-4")]),
+        ("a-third.csv", [flight_line("1", "AA", "3") + "\r"]),
+    ]
+    for name, lines in waves:
+        (landing / name).write_text("\n".join([HEADER, *lines]) + "\n", newline="")
+        run(jobs.distinct_delay_totals(stream_delivered_text(spark, str(landing)), str(out), str(ckpt), available_now=True))
+    assert canonical(jobs.current_delay_totals(spark, str(out)).collect()) == [(1, "AA", 13), (2, "BB", 0)]
