@@ -65,15 +65,17 @@ class WordTokenizer:
         words = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"([A-Za-z])([.,;:!?()\"-])", r"\1 \2"))
         starts = np.asarray(words.offsets, np.int64)
         found = words.flatten().dictionary_encode()
-        distinct = found.dictionary.to_pylist()
+        # Case matters only beside characters that combine with a letter.
+        distinct = [word.lower() if word.isascii() else word for word in found.dictionary.to_pylist()]
         if len(self.known) > REMEMBERED_WORDS:
             self._forget()
-        new = [word for word in distinct if word not in self.known]
+        new = list(dict.fromkeys(word for word in distinct if word not in self.known))
         if new:
-            encoded = [word.ids for word in self.tokenizer.encode_batch(new, add_special_tokens=False)]
+            encoded = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+            sizes = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(new))
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.ids = np.concatenate([self.ids, *(np.array(ids, np.int32) for ids in encoded)])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in encoded])])
+            self.ids = np.concatenate([self.ids, np.array(encoded.ids, np.int32)])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
         at = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[np.asarray(found.indices)]
         sizes = self.ends[at + 1] - self.ends[at]
         stops = np.concatenate([[0], np.cumsum(sizes)])
