@@ -21,13 +21,17 @@ import argparse
 from pyspark.sql import SparkSession
 
 from flightdeck.plans import (
+    aircraft,
     carrier_delays,
     carrier_history,
+    connections,
+    delay_summaries,
     delivered_files,
     delivered_lines,
     field_values,
     flight_filters,
     flight_table,
+    flight_versions,
     night_airports,
 )
 from flightdeck.sources.sinks import write_csv_replacing
@@ -43,6 +47,13 @@ REPORTS = {
     "carrier_punctuality_report": carrier_history.carrier_punctuality_report,
     "carrier_delay_revisions": carrier_history.carrier_delay_revisions,
     "load_flight_deliveries": flight_table.load_flight_deliveries,
+    "missed_connections": connections.missed_connections,
+    "aircraft_rotations": aircraft.aircraft_rotations,
+    "aircraft_on_ground_peaks": aircraft.aircraft_on_ground_peaks,
+    "fleet_size_by_period": aircraft.fleet_size_by_period,
+    "delay_percentiles_from_files": delay_summaries.delay_percentiles_from_files,
+    "delay_totals_all_levels": delay_summaries.delay_totals_all_levels,
+    "schedule_periods": flight_versions.schedule_periods,
     "night_airports_union": night_airports.night_airports_union,
     "night_airports_join": night_airports.night_airports_join,
     "night_airports_both_reports": night_airports.night_airports_both_reports,
