@@ -1,7 +1,8 @@
 """Benchmark questions in the corpus, also with other numbers, names or units.
 
 Texts become templates: numbers, names and units turn into typed placeholders. Runs of
-eight template words are hash-joined between the corpus and the benchmark. The
+eight template words are hash-joined between the corpus and the benchmark: first each
+question's rarest ones, then, for the pairs that share one, all of them. The
 values behind the placeholders of joined runs must then map one to one, as
 they do where a question was copied with its values exchanged. Each place where a text
 holds the question is judged on its own.
@@ -13,16 +14,17 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightdeck.llm.linear import _LETTERS_ONLY
-from flightdeck.llm.words import span_hashes, text_bytes, text_slices, window_hashes, word_spans
+from flightdeck.llm.words import _SPACE, span_hashes, text_bytes, text_slices, window_hashes, word_spans
 from flightdeck.sources.tables import read_table
+from flightdeck.storage import written
 
 WINDOW_WORDS = 8
-#: Windows with more placeholders than this say too little about a question, and must agree word by word.
-MOST_SLOTS = 4
+#: Words besides placeholders that a window needs to tell a question; windows with fewer must agree word by word.
+LEAST_WORDS = 2
 #: Questions of fewer words are found only as whole texts, as such phrases stand in texts of any kind.
 SHORTEST_WORDS = 3
 #: Share of a question's windows that a document must hold, and share of its values that must map consistently.
@@ -47,7 +49,8 @@ def _hashes_of(words: Iterable[str]) -> np.ndarray:
 def template_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Template words of a slice's texts: hashes with placeholders, offsets, kinds of placeholder, plain hashes.
 
-    A word with an ASCII digit is a number, and numbers in a row are one. A unit is one of
+    A word with an ASCII digit is a number, and numbers without white space between them, as in
+    1,000 or 3.5, are one. A unit is one of
     ``UNITS`` after a number. A name is a word with a capital ``A-Z`` that does not begin a sentence or line.
     """
     data, offsets = text_bytes(texts)
@@ -67,17 +70,21 @@ def template_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     unit = after_number & np.isin(plain, _hashes_of(UNITS))
     kinds = np.select([number, unit, name], [1, 2, 3], 0)
     row_first = np.searchsorted(starts, offsets)
-    kept = ~(number & after_number)
+    spaces = np.concatenate([[0], np.cumsum(_SPACE[data])])
+    kept = ~(number & after_number & (spaces[starts] == spaces[previous]))
     kept[row_first[:-1][row_first[:-1] < len(kept)]] = True
+    firsts = np.flatnonzero(kept)
+    plain = span_hashes(data, starts[firsts], ends[np.append(firsts[1:], len(kept)) - 1])
+    kinds = kinds[firsts]
     hashes = np.where(kinds > 0, _PLACEHOLDERS[kinds], plain)
-    return hashes[kept], np.concatenate([[0], np.cumsum(kept)])[row_first], kinds[kept], plain[kept]
+    return hashes, np.concatenate([[0], np.cumsum(kept)])[row_first], kinds, plain
 
 
 def template_windows(rows: DataFrame, key: str, buckets: np.ndarray | None = None, short: Iterable[int] = ()) -> DataFrame:
     """Every window of template words: ``key``, ``window`` (its hash), ``place`` in the text, ``slots`` (its values).
 
     A window with placeholders is also returned by its plain words, with ``exact`` set, and one
-    with more than ``MOST_SLOTS`` only so. ``buckets`` marks the hash buckets worth returning;
+    with fewer than ``LEAST_WORDS`` words besides them only so. ``buckets`` marks the hash buckets worth returning;
     ``short`` has further lengths, whose windows are returned by their plain words.
     """
     lengths = [WINDOW_WORDS, *short]
@@ -95,7 +102,7 @@ def template_windows(rows: DataFrame, key: str, buckets: np.ndarray | None = Non
                     if length < WINDOW_WORDS:
                         kept = last - at == length
                     else:
-                        kept = held > 0 if exact else held <= MOST_SLOTS
+                        kept = held > 0 if exact else (held == 0) | (last - at - held >= LEAST_WORDS)
                     if buckets is not None:
                         kept &= buckets[hashes >> np.uint64(64 - FILTER_BITS)]
                     kept = np.flatnonzero(kept)
@@ -111,6 +118,28 @@ def template_windows(rows: DataFrame, key: str, buckets: np.ndarray | None = Non
     return rows.select(key, "text").mapInArrow(windows, schema)
 
 
+def _sharing_pairs(windows: DataFrame, questions: DataFrame) -> DataFrame:
+    """Pairs ``(doc_id, item_id)`` that may share enough of the question's windows.
+
+    Whoever holds ``COVERED_SHARE`` of a question's places also holds one of its rarest, if
+    these are one more than may be missing. So windows that very many texts share are not joined.
+    """
+    counts = windows.groupBy("window").agg(F.count("*").alias("rows"))
+    asked = questions.join(counts, "window", "left").select(
+        "item_id", "asked_at", "window", "asked_exact", F.coalesce("rows", F.lit(0)).alias("rows")
+    )
+    rare = None
+    for some in (asked, asked.where("not asked_exact")):
+        places = some.groupBy("item_id", "asked_at").agg(F.sum("rows").alias("rows"), F.collect_set("window").alias("windows"))
+        item = Window.partitionBy("item_id")
+        missing = F.count("*").over(item) * (1 - COVERED_SHARE)
+        place = F.row_number().over(item.orderBy("rows", "asked_at"))
+        chosen = places.select("item_id", "windows", (place <= F.floor(missing) + 1).alias("chosen")).where("chosen")
+        chosen = chosen.select("item_id", F.explode("windows").alias("window"))
+        rare = chosen if rare is None else rare.union(chosen)
+    return windows.select("doc_id", "window").join(rare.distinct(), "window").select("doc_id", "item_id").distinct()
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Which documents hold which benchmark questions.
 
@@ -129,7 +158,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     bucket = F.shiftrightunsigned("window", 64 - FILTER_BITS).cast("int").alias("bucket")
     buckets = np.zeros(1 << FILTER_BITS, bool)
     buckets[np.asarray(questions.select(bucket).distinct().toArrow()["bucket"], np.int64)] = True
-    found = template_windows(documents.where("doc_id is not null"), "doc_id", buckets, [r[0] for r in short.collect()]).join(questions, "window")
+    windows = written(
+        template_windows(documents.where("doc_id is not null"), "doc_id", buckets, [r[0] for r in short.collect()]), "template-windows"
+    )
+    found = _sharing_pairs(windows, questions).join(questions, "item_id").join(windows, ["doc_id", "window"])
     # Words may have been put in or left out, so the windows of a pair are also judged together, as shift null.
     shifts = F.explode(F.array(F.col("place") - F.col("asked_at"), F.lit(None)))
     pair = ["doc_id", "item_id", "shift"]

@@ -6,8 +6,10 @@ then divide the documents: a node picks one of the minwise tokens kept for each
 document, now and then a second one, and its documents branch by that token's
 value. Two documents take the same branch with the probability of their
 similarity, and the extra branches make up for what a deeper tree would lose.
-Nodes of few documents are compared exhaustively; links are confirmed on the full
-shingle sets of the whole texts.
+Nodes of few documents are compared exhaustively. A node that hardly shrinks holds
+near copies, or texts on one template: it is cut into blocks around shared centres, and
+its documents also branch by every token that most of the node does not hold, where near
+copies within a template meet. Links are confirmed on the full shingle sets of the whole texts.
 """
 
 from __future__ import annotations
@@ -30,8 +32,11 @@ TOKENS = 64
 TREES = 12
 #: Documents of a node that are compared exhaustively.
 NODE_DOCUMENTS = 400
-#: A node that keeps this share of its parent's documents holds near copies throughout.
+#: A node that keeps this share of its parent's documents is dense: one more token hardly divides it.
 DENSE_SHARE = 0.85
+#: Documents that stand for a dense node, and how many of them hold a token that most of the node shares.
+CENTRES = 8
+SHARED_CENTRES = 3
 _FACTORS = np.random.default_rng(3).integers(1, 1 << 63, TOKENS, dtype=np.uint64) | np.uint64(1)
 
 
@@ -84,7 +89,7 @@ def _small_nodes(documents: DataFrame, threshold: float) -> DataFrame:
     """Grow all trees level by level; returns ``(node, doc_id)`` for nodes small enough to compare."""
     roots = documents.select("doc_id", "tokens", F.explode(F.sequence(F.lit(1), F.lit(TREES))).alias("tree"))
     level = roots.select("doc_id", _branches(F.col("tree"), F.col("tokens"), threshold).alias("node"), F.lit(None).cast("bigint").alias("above"))
-    small = None
+    small = dense_nodes = None
     while True:
         level = written(level, "branches")
         sizes = level.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
@@ -95,14 +100,25 @@ def _small_nodes(documents: DataFrame, threshold: float) -> DataFrame:
         dense = F.coalesce(F.col("size") > DENSE_SHARE * F.col("above"), F.lit(False))
         counts = large.agg(F.count_if(dense), F.count_if(~dense)).first()
         if counts[0]:
-            small = small.union(_blocks(large.where(dense)))
+            found = large.where(dense).select("node", "doc_id", "size")
+            dense_nodes = found if dense_nodes is None else dense_nodes.union(found)
         if not counts[1]:
-            return small
+            break
         level = (
             large.where(~dense)
             .join(documents, "doc_id")
             .select("doc_id", _branches(F.col("node"), F.col("tokens"), threshold).alias("node"), F.col("size").alias("above"))
         )
+    if dense_nodes is None:
+        return small
+    return small.union(_blocks(dense_nodes)).union(_unshared_branches(dense_nodes, documents))
+
+
+def _centres(dense: DataFrame) -> DataFrame:
+    """A few documents of each node, drawn by hash: ``(node, centres)``."""
+    return dense.groupBy("node").agg(
+        F.array_distinct(F.array(*(F.min_by("doc_id", F.xxhash64("doc_id", F.lit(seed))) for seed in range(CENTRES)))).alias("centres")
+    )
 
 
 def _blocks(dense: DataFrame) -> DataFrame:
@@ -115,13 +131,37 @@ def _blocks(dense: DataFrame) -> DataFrame:
     rows = dense.select(
         F.col("node").alias("whole"), F.xxhash64("node", F.pmod(F.xxhash64("doc_id", "node"), blocks)).alias("node"), "doc_id"
     )
-    centres = dense.groupBy("node").agg(
-        F.array_distinct(F.array(*(F.min_by("doc_id", F.xxhash64("doc_id", F.lit(seed))) for seed in range(8)))).alias("centres")
-    )
-    shared = rows.select("whole", "node").distinct().join(centres.withColumnRenamed("node", "whole"), "whole")
+    shared = rows.select("whole", "node").distinct().join(_centres(dense).withColumnRenamed("node", "whole"), "whole")
     return rows.select("node", "doc_id").union(shared.select("node", F.explode("centres"))).distinct()
 
 
+def _unshared_branches(dense: DataFrame, documents: DataFrame) -> DataFrame:
+    """Branch dense nodes by every token that few of their centres hold; returns ``(node, doc_id)``.
+
+    Texts on one template agree in the template's tokens, near copies among them also in
+    others. A token that many documents hold all the same is cut into blocks around centres of its own.
+    """
+    held = F.transform("tokens", lambda value, place: place.cast("bigint") * (1 << 32) + value)
+    values = documents.select("doc_id", held.alias("held"))
+    shared = (
+        _centres(dense).select("node", F.explode("centres").alias("doc_id"))
+        .join(values, "doc_id").select("node", F.explode("held").alias("value"))
+        .groupBy("node", "value").count().where(F.col("count") >= SHARED_CENTRES)
+        .groupBy("node").agg(F.collect_list("value").alias("shared"))
+    )
+    unshared = F.array_except("held", F.coalesce("shared", F.array().cast("array<bigint>")))
+    branches = written(
+        dense.select("node", "doc_id").join(shared, "node", "left").join(values, "doc_id")
+        .select(F.explode(unshared).alias("node"), "doc_id").distinct(),
+        "unshared-branches",
+    )
+    sizes = branches.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+    members = written(branches.join(sizes, "node").select(F.xxhash64("node").alias("node"), "doc_id", "size"), "unshared-nodes")
+    return members.where(F.col("size") <= NODE_DOCUMENTS).select("node", "doc_id").union(
+        _blocks(members.where(F.col("size") > NODE_DOCUMENTS))
+    )
+
+
 def _similar_groups(threshold: float):
     """Within each node, groups of documents whose minwise tokens agree about as often as linked ones do."""
     enough = int(TOKENS * threshold - 4 * (TOKENS * threshold * (1 - threshold)) ** 0.5)
@@ -200,11 +240,13 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
         "class-firsts",
     )
     nodes = _small_nodes(firsts, percent / 100)
-    similar = (
+    # Written first, so that Spark knows how few candidates there are when it joins the texts.
+    similar = written(
         nodes.join(firsts, "doc_id")
         .repartition("node").sortWithinPartitions("node")
         .mapInArrow(_similar_groups(percent / 100), "similar bigint, doc_id bigint")
-        .distinct()
+        .distinct(),
+        "similar",
     )
     links = (
         similar.join(documents.select("doc_id", "text"), "doc_id")

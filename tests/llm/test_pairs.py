@@ -70,6 +70,26 @@ def test_every_one_of_many_short_texts_is_signed(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (2, i % 4900) for i in range(5000)}
 
 
+def test_near_copies_within_a_large_template_are_found(spark, monkeypatch):
+    """Unrelated texts share 0.65 of their shingles, so that no token of the template divides them."""
+    from flightdeck.llm import near_duplicates as module
+
+    monkeypatch.setattr(module, "NODE_DOCUMENTS", 60)
+    rng = random.Random(8)
+    template = [f"t{i}" for i in range(300)]
+    texts = []
+    for pair in range(2000):
+        own = [f"o{pair}-{i}" for i in range(80)]
+        edited = list(own)
+        for place in (0, 20, 40, 60):
+            edited[place + rng.randrange(15)] = f"e{pair}-{place}"
+        texts += [" ".join(template + own), " ".join(template + edited)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(documents).collect()}
+    lost = sum(found[i] != i - i % 2 for i in range(len(texts)))
+    assert lost <= 2
+
+
 @pytest.mark.parametrize("node_documents", [20])
 def test_near_copies_of_one_text_in_large_nodes_form_one_group(spark, monkeypatch, node_documents):
     from flightdeck.llm import near_duplicates as module
@@ -146,3 +166,35 @@ def test_every_place_of_a_question_counts_and_values_may_become_equal(spark):
     mixed = question.format("Carol", 77, 9, "Dave", "Erin")
     documents = [f"{mixed} {asked}", f"{asked} {mixed}", question.format("Carol", 5, 5, "Dave", "Carol"), f"{mixed} {mixed}"]
     assert contaminated(spark, documents, [asked]) == [(0, 0), (1, 0), (2, 0)]
+
+
+def test_a_question_of_six_numbers_and_two_words_is_found_with_all_numbers_changed(spark):
+    question = "Sort 41 7 93 12 1,058 26 ascending"
+    documents = [
+        "Here is one more. Sort 5 88 3,100 64 9 72 ascending. That was it.",
+        "Sort 5 88 31 64 9 72 descending",
+        "A table: 5 88 31 64 9 72 11 15 and so on",
+    ]
+    assert contaminated(spark, documents, [question]) == [(0, 0)]
+
+
+def test_questions_that_share_windows_with_many_texts_match_brute_force(spark):
+    rng = random.Random(6)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = ["".join(rng.choices(letters, k=6)) for _ in range(400)]
+    common = rng.sample(words, 14)
+    questions = [[*common, *rng.sample(words, rng.randrange(1, 30))] for _ in range(30)]
+    documents = [[*rng.sample(words, 10), *common, *rng.sample(words, 10)] for _ in range(60)]
+    for question in questions:
+        for _ in range(3):
+            cut = rng.randrange(len(question) - 8)
+            documents.append([*rng.sample(words, 5), *question[cut:], *rng.sample(words, 5)])
+
+    def windows(text):
+        return [tuple(text[i : i + 8]) for i in range(len(text) - 7)]
+
+    expected = []
+    for d, document in enumerate(documents):
+        held = set(windows(document))
+        expected += [(d, q) for q, question in enumerate(questions) if 2 * sum(w in held for w in windows(question)) >= len(windows(question))]
+    assert contaminated(spark, [" ".join(d) for d in documents], [" ".join(q) for q in questions]) == expected
