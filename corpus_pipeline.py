@@ -25,8 +25,17 @@ from flightdeck.storage import written
 SAME_PERCENT = 80
 
 
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Leave out the given ids, written first so that Spark sees when they are few enough to send to the texts."""
+    return docs.join(written(dropped, "dropped"), "doc_id", "left_anti").select(docs.columns)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the co-trained quality classifier rejects."""
+    """Drop documents that the co-trained quality classifier rejects.
+
+    Every row is judged by its own text and metadata, so null or empty texts and missing ids
+    are judged like any other.
+    """
     model = train_quality(docs, read_table(spark, tables_dir, "labels"))
     return docs.where(quality_score(model) >= model.threshold)
 
@@ -37,17 +46,20 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     Rows without an id stay, and so does every row that carries the kept document's id.
     """
     repeats = near_duplicates(docs, percent=SAME_PERCENT).where("not kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, repeats)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark question."""
+    """Drop documents that hold a benchmark question.
+
+    Null and empty texts and rows without an id stay.
+    """
     found = find_contamination(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, found)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace secrets in the texts, and count their characters anew."""
+    """Replace secrets in the texts, and count their characters anew. Every row stays."""
     hidden = docs.withColumn("text", without_secrets(F.col("text"), train_network(docs)))
     return hidden.withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns)
 
@@ -55,7 +67,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 def to_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every text, and the text that they decode to.
 
-    The vocabulary is the 50k one in the folder that ``TOKENIZER_DIR`` names.
+    The vocabulary is the 50k one in the folder that ``TOKENIZER_DIR`` names. A null text has no tokens.
     """
     tokens = encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
     return tokens.select("doc_id", "token_ids", F.col("decoded").cast("string").alias("text"))
