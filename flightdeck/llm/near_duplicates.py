@@ -240,13 +240,11 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
         "class-firsts",
     )
     nodes = _small_nodes(firsts, percent / 100)
-    # Written first, so that Spark knows how few candidates there are when it joins the texts.
-    similar = written(
+    similar = (
         nodes.join(firsts, "doc_id")
         .repartition("node").sortWithinPartitions("node")
         .mapInArrow(_similar_groups(percent / 100), "similar bigint, doc_id bigint")
-        .distinct(),
-        "similar",
+        .distinct()
     )
     links = (
         similar.join(documents.select("doc_id", "text"), "doc_id")
