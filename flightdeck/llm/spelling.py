@@ -155,6 +155,8 @@ def near_words(words: DataFrame) -> DataFrame:
     """``(word, n, near, near_n)``: each two distinct words one edit apart, in both directions.
 
     ``words`` has distinct values of ``word``, of three bigrams or more, and their counts ``n``.
+    The index has some twenty rows a word, which Spark can't foresee; so its join is told to shuffle them, as a
+    broadcast would gather them in the driver.
     """
     index = words.select("word", "n").mapInArrow(
         _index(gram_counts(words)), "key bigint, word string, n bigint, last int, pivot boolean"
@@ -162,11 +164,13 @@ def near_words(words: DataFrame) -> DataFrame:
     near = index.select("key", F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("last").alias("near_last"))
     # Most rows meet no other word; the cheap comparisons come before the letters are compared.
     pairs = (
-        index.where("pivot").join(near, "key")
+        index.where("pivot").join(near.hint("merge"), "key")
         .where("last <= near_last and word <> near and levenshtein(word, near, 1) = 1")
         .select("word", "n", "near", "near_n")
     )
-    return pairs.union(pairs.select("near", "near_n", "word", "n")).distinct()
+    return pairs.select(F.inline(F.expr(
+        "array(struct(word, n, near, near_n), struct(near as word, near_n as n, word as near, n as near_n))"
+    ))).distinct()
 
 
 def _roots(forms: DataFrame) -> DataFrame:
@@ -175,7 +179,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     while True:
         onward = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
         moved = written(
-            steps.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")),
+            steps.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")),
             "word-roots",
         )
         steps = moved.select("word", "root")
@@ -203,6 +207,6 @@ def spelling_variants(documents: DataFrame, least_letters: int = LEAST_LETTERS,
         "near-words",
     )
     return (
-        words.join(near, "word", "left").join(_roots(near.where("form is not null")), "word", "left")
+        words.join(near.hint("merge"), "word", "left").join(_roots(near.where("form is not null")).hint("merge"), "word", "left")
         .select("word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).cast("bigint").alias("n_near"), "form_n")
     )

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from flightdeck.llm.spelling import disjoint_pivots, spelling_variants
+from flightdeck.llm.spelling import disjoint_pivots, near_words, spelling_variants
 
 
 def one_edit(a: str, b: str) -> bool:
@@ -59,6 +59,16 @@ def test_no_words_give_an_empty_table(spark):
         spelling_variants(spark.createDataFrame([], "text string"), least_letters=3)
 
 
+def test_words_meet_without_a_broadcast_of_their_index(spark, tmp_path, capsys):
+    spark.createDataFrame([("house", 9), ("horse", 4), ("mouse", 3)], "word string, n bigint").write.parquet(f"{tmp_path}/words")
+    near = near_words(spark.read.parquet(f"{tmp_path}/words"))
+    near.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {tuple(row) for row in near.collect()} == {
+        ("house", 9, "horse", 4), ("horse", 4, "house", 9), ("house", 9, "mouse", 3), ("mouse", 3, "house", 9)
+    }
+
+
 def test_pivots_are_the_cheapest_bigrams_that_do_not_overlap():
     places = np.array([[0, 1, 2], [0, 2, 3], [4, 5, 9]])
     costs = np.array([[1, 0, 1], [5, 1, 2], [3, 1, 7]])
