@@ -5,6 +5,10 @@ pivots, in order of nearness, and stands in the inverted lists of those pivots.
 have most of their nearest pivots in common, so vectors that share at least two
 are retrieved: an inverted list for each pair of pivots holds them directly. Their cosine is then
 checked in double precision. Equal vectors are indexed once and counted with their copies.
+
+A few close vectors have fewer nearest pivots in common, and no bound on the pivots tells which. So a sweep by matrix products
+completes the links: it compares blocks of vectors and keeps the pairs that stand in no list together. Its memory
+is bounded by the blocks; its time grows with the square of the number of different vectors.
 """
 
 from __future__ import annotations
@@ -30,6 +34,10 @@ APART = 0.7
 NEAREST = 6
 #: Longer inverted lists are compared block against block, each pair of blocks on its own.
 BLOCK = 2000
+#: Components in a block of the sweep, the least number of blocks, and the vectors on each side of one matrix product.
+SWEPT = 1 << 22
+LEAST_BLOCKS = 4
+TILE = 2048
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -73,6 +81,18 @@ def _nearest_pivots(pivots: np.ndarray):
     return described
 
 
+def _tallied(ids: np.ndarray, copies: np.ndarray, pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Per vector with a link, how many vectors it links to and the smallest of them and itself."""
+    count, least = np.zeros(len(ids), np.int64), ids.copy()
+    for i, j in pairs:
+        np.add.at(count, i, copies[j])
+        np.add.at(count, j, copies[i])
+        np.minimum.at(least, i, ids[j])
+        np.minimum.at(least, j, ids[i])
+    some = count > 0
+    return pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(count[some]), pa.array(least[some])], ["node", "links", "to"])
+
+
 def _linked(cosine: float):
     """Confirm the pairs of each list; per vector, how many vectors it links to there and the smallest of them."""
 
@@ -101,14 +121,51 @@ def _linked(cosine: float):
                     accepted[at : at + 8192] = close
                 return accepted
 
-            count, least = np.zeros(len(ids), np.int64), ids.copy()
-            for i, j in matching_pairs(cells, matches):
-                np.add.at(count, i, copies[j])
-                np.add.at(count, j, copies[i])
-                np.minimum.at(least, i, ids[j])
-                np.minimum.at(least, j, ids[i])
-            some = count > 0
-            yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(count[some]), pa.array(least[some])], ["node", "links", "to"])
+            yield _tallied(ids, copies, matching_pairs(cells, matches))
+
+    return links
+
+
+def _close_tiles(vectors: np.ndarray, cosine: float, split: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows whose cosine may reach ``cosine``: all pairs ``i < j``, or those across ``split`` if it isn't 0.
+
+    Single precision finds them, with room for its rounding.
+    """
+    single = vectors.astype(np.float32)
+    bound = cosine - 2.0**-23 * (vectors.shape[1] + 4)
+    for a in range(0, split or len(single), TILE):
+        left = single[a : min(a + TILE, split or len(single))]
+        for b in range(split or a, len(single), TILE):
+            i, j = np.divmod(np.flatnonzero(left @ single[b : b + TILE].T >= bound), len(single[b : b + TILE]))
+            i, j = i + a, j + b
+            yield i[i < j], j[i < j]
+
+
+def _swept(cosine: float):
+    """Links between vectors that share fewer than two pivots, and so no list; per cell and vector, as in ``_linked``."""
+
+    def links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_runs(batches, "cell"):
+            starts = np.unique(table["cell"].to_numpy(), return_index=True)[1]
+            for start, stop in zip(starts, [*starts[1:], table.num_rows]):
+                yield compared(table.slice(start, stop - start).combine_chunks())
+
+    def compared(cell: pa.Table) -> pa.RecordBatch:
+        ids, copies, blocks, crossed = (cell[c].to_numpy() for c in ("first_id", "copies", "block", "crossed"))
+        vectors = _unit(_matrix(cell["embedding"].combine_chunks()))
+        nearest = np.asarray(cell["nearest"].combine_chunks().flatten()).reshape(len(ids), -1)
+        split = int(np.searchsorted(blocks, blocks[0], "right")) if crossed[0] else 0
+
+        def confirmed() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for i, j in _close_tiles(vectors, cosine, split):
+                for at in range(0, len(i), 8192):
+                    a, b = i[at : at + 8192], j[at : at + 8192]
+                    apart = (nearest[a][:, :, None] == nearest[b][:, None, :]).sum(axis=(1, 2)) < 2
+                    a, b = a[apart], b[apart]
+                    close = np.einsum("nd,nd->n", vectors[a], vectors[b]) >= cosine
+                    yield a[close], b[close]
+
+        return _tallied(ids, copies, confirmed())
 
     return links
 
@@ -152,34 +209,39 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFram
     )
 
 
+def _compared(rows: DataFrame, links) -> DataFrame:
+    """Apply ``links`` to every two blocks of each list. ``rows`` names its list ``pair`` and the number of its ``blocks``."""
+    cells = (
+        rows.withColumn("block", F.pmod(F.xxhash64("first_id"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+        .withColumn("cell", F.xxhash64("pair", F.least("block", "other"), F.greatest("block", "other")))
+        .withColumn("crossed", F.col("block") != F.col("other"))
+    )
+    return (
+        cells.select("cell", "pair", "block", "crossed", "first_id", "copies", "nearest", "embedding")
+        .repartition("cell").sortWithinPartitions("cell", "block")
+        .mapInArrow(links, "node bigint, links bigint, to bigint")
+    )
+
+
 def _links(indexed: DataFrame, pivots: np.ndarray, cosine: float) -> DataFrame:
-    """Links found through the inverted lists: per list and vector, ``links`` and the smallest partner ``to``."""
+    """All links, from the inverted lists and the sweep: per cell and vector, ``links`` and the smallest partner ``to``."""
 
     def pivot(place: int):
         return F.get("nearest", F.lit(place)).cast("bigint")
 
     fields = indexed.schema.simpleString().removeprefix("struct<").removesuffix(">").replace(":", " ", 3)
-    described = indexed.mapInArrow(_nearest_pivots(pivots), f"{fields}, nearest array<int>")
+    described = written(indexed.mapInArrow(_nearest_pivots(pivots), f"{fields}, nearest array<int>"), "pivots")
     pairs = [
         F.least(pivot(a), pivot(b)) * PIVOTS + F.greatest(pivot(a), pivot(b))
         for a, b in combinations(range(min(NEAREST, len(pivots))), 2)
     ]
-    lists = written(described, "pivots").withColumn("pair", F.explode(F.array(*pairs)))
+    lists = described.withColumn("pair", F.explode(F.array(*pairs)))
     long = lists.groupBy("pair").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).where("blocks > 1")
-    blocks = F.coalesce("blocks", F.lit(1))
-    cells = (
-        lists.join(long, "pair", "left")
-        .withColumn("block", F.pmod(F.xxhash64("first_id"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
-        .withColumn("cell", F.xxhash64("pair", F.least("block", "other"), F.greatest("block", "other")))
-        .withColumn("crossed", F.col("block") != F.col("other"))
-    )
-    return written(
-        cells.select("cell", "pair", "block", "crossed", "first_id", "copies", "nearest", "embedding")
-        .repartition("cell").sortWithinPartitions("cell")
-        .mapInArrow(_linked(cosine), "node bigint, links bigint, to bigint"),
-        "vector-links",
-    )
+    listed = lists.join(long, "pair", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    blocks = max(LEAST_BLOCKS, -(-described.count() * pivots.shape[1] // SWEPT))
+    everything = described.withColumn("pair", F.lit(-1).cast("bigint")).withColumn("blocks", F.lit(blocks).cast("bigint"))
+    return written(_compared(listed, _linked(cosine)).union(_compared(everything, _swept(cosine))), "vector-links")
 
 
 def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -126,6 +126,24 @@ def test_long_inverted_lists_are_compared_in_blocks(spark, monkeypatch):
     assert {(r.n_links, r.component_id) for r in got} == {(49, 0)}
 
 
+@pytest.mark.parametrize("swept", [1 << 22, 4000])
+def test_close_vectors_with_other_nearest_pivots_are_linked(spark, monkeypatch, swept):
+    """Each vector has one partner just above the threshold; some of them share fewer than two of their nearest pivots."""
+    from flightdeck.llm import vectors as module
+
+    monkeypatch.setattr(module, "SWEPT", swept)
+    monkeypatch.setattr(module, "TILE", 300)
+    random_ = np.random.default_rng(7)
+    base, side = random_.normal(size=(2, 3000, 32))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    side -= (side * base).sum(axis=1, keepdims=True) * base
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+    both = np.stack([base, 0.9501 * base + np.sqrt(1 - 0.9501**2) * side], axis=1).reshape(-1, 32)
+    assert (np.triu(both @ both.T, 1) >= 0.95).sum() == 3000
+    got = near_duplicate_vectors(spark.createDataFrame(list(enumerate(both.tolist())), "vec_id bigint, embedding array<double>")).collect()
+    assert all((r.n_links, r.component_id) == (1, r.vec_id - r.vec_id % 2) for r in got)
+
+
 def test_questions_are_found_with_other_values_but_not_with_mixed_ones(spark):
     question = "If {0} has {1} apples and gives {2} {3} of them to {4} then how many apples does {5} keep?"
     documents = [
