@@ -48,12 +48,16 @@ def timestamp(moment: Column | str) -> Column:
     return F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(mins=moment)
 
 
+def record_marks() -> list[Column]:
+    """``_record_1`` and ``_record_2``: two 64-bit hashes that stand for a record's fields, all but the file that brought it."""
+    fields = [*FLIGHT_COLUMNS, *(F.col(name).isNull() for name in FLIGHT_COLUMNS)]
+    return [F.xxhash64(F.lit(seed), *fields).alias(f"_record_{seed}") for seed in (1, 2)]
+
+
 def each_flight_once(flights: DataFrame, *columns: Column | str) -> DataFrame:
     """``columns`` of each distinct flight: records equal in everything but the file that brought them are one flight.
 
     Two 64-bit hashes of all fields stand for the record, so that its other fields never leave the
     task that read them. Repeats are dropped in each task before rows move.
     """
-    fields = [*FLIGHT_COLUMNS, *(F.col(name).isNull() for name in FLIGHT_COLUMNS)]
-    marks = [F.xxhash64(F.lit(seed), *fields).alias(f"_record_{seed}") for seed in (1, 2)]
-    return flights.select(*columns, *marks).distinct().drop("_record_1", "_record_2")
+    return flights.select(*columns, *record_marks()).distinct().drop("_record_1", "_record_2")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.functions.parsing import parse_int_strict
 from flightdeck.operators import delays as D
+from flightdeck.operators.flight_times import each_flight_once
 from flightdeck.operators.ranking import top_n_per_group
 from flightdeck.plans.sql_text import CARRIER, MONTH, delay
 from flightdeck.sources.delivered import FLIGHT_COLUMNS
@@ -17,9 +18,9 @@ def dedup_delay_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total arrival delay per month and carrier, each flight once however often it was delivered.
 
     Rows equal in every column but ``source_file`` are one flight. Repeats are
-    dropped in each task before the shuffle.
+    dropped in each task before the shuffle, by hashes of the rows, so that no task holds whole rows.
     """
-    flights = read_table(spark, tables_dir, "flight_records").select(*FLIGHT_COLUMNS).distinct()
+    flights = each_flight_once(read_table(spark, tables_dir, "flight_records"), "Month", "UniqueCarrier", "ArrDelay")
     return D.total_delays(D.flight_delays(flights))
 
 

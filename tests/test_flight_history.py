@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from flightdeck.operators import rotations
-from flightdeck.plans import aircraft, connections, delay_summaries, flight_table, flight_versions
+from flightdeck.plans import aircraft, connections, delay_summaries, flight_table, flight_versions, late_deliveries
 from flightdeck.sources.delivered import FLIGHT_COLUMNS
 from tests.conftest import canonical, duck
 from tests.fixtures import HEADER, flight_line
@@ -102,6 +102,13 @@ def test_an_old_version_delivered_again_replaces_nothing(spark):
     assert [(row.ArrDelay, row.TailNum, row.versions, row.changed) for row in newest] == [("9", None, 2, ["TailNum", "ArrDelay"])]
 
 
+@pytest.mark.parametrize("job", [late_deliveries.dedup_delay_totals])
+def test_repeats_are_found_without_moving_whole_records(spark, tables, capsys, job):
+    job(spark, tables).explain()
+    keys = [line for line in capsys.readouterr().out.splitlines() if "Aggregate(keys" in line]
+    assert keys and not any("TailNum" in line for line in keys)
+
+
 def part_files(folder) -> dict[str, set[str]]:
     """The data files of every stored month."""
     return {str(month.relative_to(folder)): {file.name for file in month.glob("*.parquet")} for month in folder.glob("Year=*/Month=*")}
