@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.functions.parsing import parse_delay, parse_int_strict
 from flightdeck.operators.delays import month_number
+from flightdeck.operators.flight_times import record_marks
 from flightdeck.operators.ranking import rank_within_groups
 from flightdeck.plans.sql_text import CARRIER, MONTH, delay
 from flightdeck.sources.delivered import FLIGHT_COLUMNS
@@ -58,14 +59,17 @@ def carrier_delay_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Rows equal in every column but ``source_file`` are one flight, delivered in the earliest
     month that one of its files (``ontime_YYYYMM_...``) is named for. The first ranking knows the flights
-    delivered in their own month or before; a carrier without any has no place in it.
+    delivered in their own month or before; a carrier without any has no place in it. Hashes stand for the rows, so
+    that no task holds whole rows.
     """
     named = F.regexp_extract("source_file", r"^ontime_([0-9]{6})_", 1)
     flights = (
         read_table(spark, tables_dir, "flight_records")
-        .select(*FLIGHT_COLUMNS, parse_int_strict(named, "month of the file name").alias("delivered"))
-        .groupBy(*FLIGHT_COLUMNS).agg(F.min("delivered").alias("delivered"))
-        .select(*_month_and_carrier(), parse_delay("ArrDelay").alias("delay"), "delivered")
+        .select(
+            *_month_and_carrier(), parse_delay("ArrDelay").alias("delay"),
+            parse_int_strict(named, "month of the file name").alias("delivered"), *record_marks(),
+        )
+        .groupBy(*_MONTH_KEY, "delay", "_record_1", "_record_2").agg(F.min("delivered").alias("delivered"))
     )
     in_time = F.col("delivered") <= F.col("year") * 100 + F.col("month")
     totals = flights.groupBy(*_MONTH_KEY).agg(

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from flightdeck.operators import rotations
-from flightdeck.plans import aircraft, connections, delay_summaries, flight_table, flight_versions, late_deliveries
+from flightdeck.plans import aircraft, carrier_history, connections, delay_summaries, flight_table, flight_versions, late_deliveries
 from flightdeck.sources.delivered import FLIGHT_COLUMNS
 from tests.conftest import canonical, duck
 from tests.fixtures import HEADER, flight_line
@@ -102,7 +102,7 @@ def test_an_old_version_delivered_again_replaces_nothing(spark):
     assert [(row.ArrDelay, row.TailNum, row.versions, row.changed) for row in newest] == [("9", None, 2, ["TailNum", "ArrDelay"])]
 
 
-@pytest.mark.parametrize("job", [late_deliveries.dedup_delay_totals])
+@pytest.mark.parametrize("job", [late_deliveries.dedup_delay_totals, carrier_history.carrier_delay_revisions])
 def test_repeats_are_found_without_moving_whole_records(spark, tables, capsys, job):
     job(spark, tables).explain()
     keys = [line for line in capsys.readouterr().out.splitlines() if "Aggregate(keys" in line]
