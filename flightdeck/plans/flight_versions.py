@@ -46,20 +46,24 @@ def schedule_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The periods in which each flight number kept the same timetable on a route.
 
     Days without a flight don't end a period; other times do, and a change back begins a new one. Cancelled and diverted flights count
-    too. Repeated rows are dropped in each task, so a service has few rows for each day.
+    too. Repeated rows are dropped in each task, so a service has few rows for each day. They are put in order once, and a
+    period is read from its first and last row as they pass.
     """
     flights = read_table(spark, tables_dir, "flight_records").select(
         *_SERVICE, flight_day().alias("day"), digits_to_int("CRSDepTime").alias("dep_time"), digits_to_int("CRSArrTime").alias("arr_time")
     ).dropna().distinct()
     in_order = Window.partitionBy(*_SERVICE).orderBy("day", "dep_time", "arr_time")
     times = F.struct("dep_time", "arr_time")
-    begins = F.coalesce(times != F.lag(times).over(in_order), F.lit(True))
-    numbered = flights.withColumn("begins", begins).withColumn("period", F.count_if("begins").over(in_order))
-    return numbered.groupBy(*_SERVICE, "period", "dep_time", "arr_time").agg(
-        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").alias("days")
-    ).select(
+    marked = flights.select(
+        "*", F.row_number().over(in_order).alias("place"),
+        F.coalesce(times != F.lag(times).over(in_order), F.lit(True)).alias("begins"),
+        F.coalesce(times != F.lead(times).over(in_order), F.lit(True)).alias("ends"),
+    ).where("begins or ends")
+    last = F.when(F.col("ends"), F.struct("day", "place")).otherwise(F.lead(F.struct("day", "place")).over(in_order))
+    return marked.withColumn("last", last).where("begins").select(
         F.col("UniqueCarrier").alias("carrier"), F.col("FlightNum").alias("flight_num"), F.col("Origin").alias("origin"), F.col("Dest").alias("dest"),
-        "first_day", "last_day", "dep_time", "arr_time", "days",
+        F.col("day").alias("first_day"), F.col("last.day").alias("last_day"), "dep_time", "arr_time",
+        (F.col("last.place") - F.col("place") + 1).cast("bigint").alias("days"),
     )
 
 

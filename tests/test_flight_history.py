@@ -102,6 +102,12 @@ def test_an_old_version_delivered_again_replaces_nothing(spark):
     assert [(row.ArrDelay, row.TailNum, row.versions, row.changed) for row in newest] == [("9", None, 2, ["TailNum", "ArrDelay"])]
 
 
+def test_periods_are_read_without_another_aggregate(spark, tables, capsys):
+    flight_versions.schedule_periods(spark, tables).explain()
+    after_window = capsys.readouterr().out.split("Window")[0]
+    assert "Aggregate" not in after_window
+
+
 @pytest.mark.parametrize("job", [late_deliveries.dedup_delay_totals, carrier_history.carrier_delay_revisions])
 def test_repeats_are_found_without_moving_whole_records(spark, tables, capsys, job):
     job(spark, tables).explain()
