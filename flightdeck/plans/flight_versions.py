@@ -14,6 +14,10 @@ from flightdeck.storage import fresh_path
 
 _DATE = ("Year", "Month", "DayofMonth")
 _SERVICE = ("UniqueCarrier", "FlightNum", "Origin", "Dest")
+_FLIGHT = (*(f"_{name}" for name in _DATE), *_SERVICE)
+#: Flights are counted in so many groups; one with more records than this is crowded.
+GROUPS = 1 << 16
+CROWDED = 100_000
 
 
 def newest_versions(flights: DataFrame) -> DataFrame:
@@ -21,15 +25,26 @@ def newest_versions(flights: DataFrame) -> DataFrame:
 
     Records equal in all columns but ``source_file`` are one version, as old as the first file that brought
     it; so an old version that comes again never replaces a newer one. Of versions from the same file the greatest is taken as newest.
-    Values are compared within each task before rows move, so no flight's versions are gathered.
+    The records of a flight move once, into one task, where they are compared as they pass. Flights are first counted in
+    groups; those of a group too crowded for one task are compared within each task before they move.
     """
-    versions = flights.groupBy(*FLIGHT_COLUMNS).agg(F.min("source_file").alias("first_file"))
-    key = [parse_int_strict(name, name).alias(f"_{name}") for name in _DATE] + [F.col(name).alias(f"_{name}") for name in _SERVICE]
+    keyed = flights.select("*", *(parse_int_strict(name, name).alias(f"_{name}") for name in _DATE))
+    group = F.pmod(F.xxhash64(*_FLIGHT), F.lit(GROUPS))
+    crowded = [row[0] for row in keyed.groupBy(group).agg(F.count("*").alias("n")).where(F.col("n") > CROWDED).collect()]
+    if not crowded:
+        return _compared_versions(keyed.repartition(*_FLIGHT))
+    return _compared_versions(keyed.where(~group.isin(crowded)).repartition(*_FLIGHT)).union(_compared_versions(keyed.where(group.isin(crowded))))
+
+
+def _compared_versions(keyed: DataFrame) -> DataFrame:
+    # The flight comes first, so that rows in order of their fields are in order of flights too.
+    fields = [*_FLIGHT, *(name for name in FLIGHT_COLUMNS if name not in _FLIGHT)]
+    versions = keyed.groupBy(*fields).agg(F.min("source_file").alias("first_file"))
     newest = F.max(F.struct("first_file", *FLIGHT_COLUMNS)).alias("newest")
     differs = [
         F.when((F.min(name) != F.max(name)) | ((F.count(name) > 0) & (F.count(name) < F.count("*"))), F.lit(name)) for name in FLIGHT_COLUMNS
     ]
-    return versions.groupBy(*key).agg(newest, F.count("*").alias("versions"), F.array_compact(F.array(*differs)).alias("changed")).select(
+    return versions.groupBy(*_FLIGHT).agg(newest, F.count("*").alias("versions"), F.array_compact(F.array(*differs)).alias("changed")).select(
         *(F.col(f"newest.{name}").alias(name) for name in FLIGHT_COLUMNS), "versions", "changed"
     )
 

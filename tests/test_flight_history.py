@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from flightdeck.operators import rotations
 from flightdeck.plans import aircraft, carrier_history, connections, delay_summaries, flight_table, flight_versions, late_deliveries
@@ -102,6 +103,20 @@ def test_an_old_version_delivered_again_replaces_nothing(spark):
     assert [(row.ArrDelay, row.TailNum, row.versions, row.changed) for row in newest] == [("9", None, 2, ["TailNum", "ArrDelay"])]
 
 
+def test_crowded_flights_have_the_same_newest_versions(spark, tables, monkeypatch):
+    flights = spark.read.parquet(f"{tables}/flight_records.parquet").where("UniqueCarrier is not null and FlightNum is not null").limit(3000)
+    flights = flights.union(flights.limit(50).withColumn("ArrDelay", F.lit("1"))).localCheckpoint()
+    usual = canonical(flight_versions.newest_versions(flights).collect())
+    monkeypatch.setattr(flight_versions, "GROUPS", 7)
+    monkeypatch.setattr(flight_versions, "CROWDED", 430)
+    assert canonical(flight_versions.newest_versions(flights).collect()) == usual
+
+
+def test_records_of_a_flight_move_once(spark, tables, capsys):
+    flight_versions.current_flights(spark, tables).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_periods_are_read_without_another_aggregate(spark, tables, capsys):
     flight_versions.schedule_periods(spark, tables).explain()
     after_window = capsys.readouterr().out.split("Window")[0]
