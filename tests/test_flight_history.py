@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import os
 import random
 from collections import Counter, defaultdict
@@ -49,6 +50,18 @@ def test_connections_match_a_comparison_of_all_pairs(spark):
     assert {tuple(row) for row in connections.count_connections(flights).collect()} == {(*key, *counts) for key, counts in want.items()}
 
 
+def test_a_crowded_hour_is_counted_without_its_ten_billion_pairs(spark, monkeypatch):
+    monkeypatch.setattr(connections, "ARRIVALS", 30_000)
+    n = 100_000
+    rows = spark.range(n).selectExpr("id % 60 as minute", "id * 7919 % 5003 as arr_delay", "id * 104729 % 4999 as dep_delay", "id % 50 = 0 as cancelled")
+    into = rows.selectExpr("'A' as origin", "'B' as dest", "-1000 as leaves", "minute as arrives", "arr_delay", "dep_delay", "cancelled", "false as diverted")
+    out = rows.selectExpr("'B' as origin", "'C' as dest", "minute + 120 as leaves", "minute + 9000 as arrives", "arr_delay", "dep_delay", "cancelled", "false as diverted")
+    went = [i for i in range(n) if i % 50]
+    landed = sorted(i % 60 + i * 7919 % 5003 for i in went)
+    kept = sum(bisect.bisect_right(landed, i % 60 + 120 + i * 104729 % 4999 - 45) for i in went)
+    assert [tuple(row) for row in connections.count_connections(into.union(out)).collect()] == [("A", "B", "C", n * n, n * n - kept)]
+
+
 def test_next_flight_lies_in_any_later_period(spark, monkeypatch):
     monkeypatch.setattr(rotations, "PERIOD", 100)
     times = {"N1": [5, 99, 100, 350, 351, 900], "N2": [40], "N3": [0, 1000]}
