current_flights: compare each record with the one before it

Symptom: Finding the newest version of every flight took far more CPU time than reading and moving the records.
Evidence: With 2.8 million records, 112 of 136 CPU seconds went into one stage. It kept the least and greatest value and the count of all 29 fields for every flight, in four aggregates, although most flights have a single record.
Fix: The records of a flight are sorted once and each is compared with the one before it. Flights with too many records for one task are still compared within each task before they move.
Effect: at 1 GB of input CPU 2536 -> 1423 s, shuffle 4.04 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 39 -> 27 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 13655 -> 6487 s, shuffle 24.26 -> 24.26 GB, spill 0.00 -> 0.00 GB, read 9.54 -> 9.54 GB, longest task 84 -> 42 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 2551 -> 1353 s, shuffle 4.04 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.58 GB, longest task 46 -> 22 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -14,7 +14,8 @@ from flightdeck.storage import fresh_path
 
 _DATE = ("Year", "Month", "DayofMonth")
 _SERVICE = ("UniqueCarrier", "FlightNum", "Origin", "Dest")
-_FLIGHT = (*(f"_{name}" for name in _DATE), *_SERVICE)
+#: What the records of a flight have in common. The flight number comes first, as it alone decides most comparisons when records are sorted.
+_FLIGHT = ("FlightNum", "UniqueCarrier", "Origin", "Dest", *(f"_{name}" for name in _DATE))
 #: Flights are counted in so many groups; one with more records than this is crowded.
 GROUPS = 1 << 16
 CROWDED = 100_000
@@ -32,11 +33,30 @@ def newest_versions(flights: DataFrame) -> DataFrame:
     group = F.pmod(F.xxhash64(*_FLIGHT), F.lit(GROUPS))
     crowded = [row[0] for row in keyed.groupBy(group).agg(F.count("*").alias("n")).where(F.col("n") > CROWDED).collect()]
     if not crowded:
-        return _compared_versions(keyed.repartition(*_FLIGHT))
-    return _compared_versions(keyed.where(~group.isin(crowded)).repartition(*_FLIGHT)).union(_compared_versions(keyed.where(group.isin(crowded))))
+        return _versions_in_order(keyed.repartition(*_FLIGHT))
+    return _versions_in_order(keyed.where(~group.isin(crowded)).repartition(*_FLIGHT)).union(_compared_versions(keyed.where(group.isin(crowded))))
+
+
+def _versions_in_order(keyed: DataFrame) -> DataFrame:
+    """Compare each record with the one before it, in order of their fields. Most flights have a single record and nothing to compare."""
+    order = (*FLIGHT_COLUMNS, F.asc_nulls_last("source_file"))
+    flight = Window.partitionBy(*_FLIGHT)
+    record = F.struct(*FLIGHT_COLUMNS)
+    # Sorted here, the rows don't carry their fields a second time, as the record to look back at, while they are sorted.
+    ordered = keyed.sortWithinPartitions(*_FLIGHT, *order).select(
+        "*", F.lag(record).over(flight.orderBy(*order)).alias("before"), F.row_number().over(flight.orderBy(*order)).alias("place")
+    )
+    versions = ordered.where(~F.col("before").eqNullSafe(record))
+    differs = [F.bool_or(F.col("before").isNotNull() & ~F.col(name).eqNullSafe(F.col(f"before.{name}"))).over(flight) for name in FLIGHT_COLUMNS]
+    return versions.select(
+        *FLIGHT_COLUMNS, F.count("*").over(flight).alias("versions"),
+        F.array_compact(F.array(*(F.when(found, F.lit(name)) for name, found in zip(FLIGHT_COLUMNS, differs)))).alias("changed"),
+        (F.col("place") == F.max(F.struct("source_file", "place")).over(flight)["place"]).alias("newest"),
+    ).where("newest").drop("newest")
 
 
 def _compared_versions(keyed: DataFrame) -> DataFrame:
+    """Compare the least and greatest value of every field, which each task can find before records move."""
     # The flight comes first, so that rows in order of their fields are in order of flights too.
     fields = [*_FLIGHT, *(name for name in FLIGHT_COLUMNS if name not in _FLIGHT)]
     versions = keyed.groupBy(*fields).agg(F.min("source_file").alias("first_file"))

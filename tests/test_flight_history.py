@@ -125,9 +125,32 @@ def test_crowded_flights_have_the_same_newest_versions(spark, tables, monkeypatc
     assert canonical(flight_versions.newest_versions(flights).collect()) == usual
 
 
-def test_records_of_a_flight_move_once(spark, tables, capsys):
+@pytest.mark.parametrize("crowded", [0, 1000])
+def test_versions_with_nulls_repeats_and_other_spellings(spark, monkeypatch, crowded):
+    monkeypatch.setattr(flight_versions, "CROWDED", crowded)
+    rng = random.Random(3)
+    choices = {"Month": ["1", "01", "2"], "FlightNum": ["7", ""], "Origin": ["A", None], "TailNum": [None, "", "N1"], "ArrDelay": [None, "5", "-5"]}
+    rows = [{c: rng.choice(choices.get(c, ["1"])) for c in FLIGHT_COLUMNS} | {"source_file": rng.choice([None, "a", "b", "c"])} for _ in range(150)]
+    flights = defaultdict(dict)
+    for row in rows:
+        record, file = tuple(row[c] for c in FLIGHT_COLUMNS), row["source_file"]
+        versions = flights[int(row["Month"]), row["FlightNum"], row["Origin"]]
+        versions[record] = min(filter(None, (versions.get(record), file)), default=None)
+    lowest = lambda values: tuple((v is not None, v or "") for v in values)
+    want = [
+        (*max(versions, key=lambda record: lowest((versions[record], *record))), len(versions),
+         [c for c, values in zip(FLIGHT_COLUMNS, zip(*versions)) if len(set(values)) > 1])
+        for versions in flights.values()
+    ]
+    columns = (*FLIGHT_COLUMNS, "source_file")
+    found = flight_versions.newest_versions(spark.createDataFrame([tuple(row[c] for c in columns) for row in rows], ", ".join(f"{c} string" for c in columns)))
+    assert canonical(found.collect()) == canonical(want)
+
+
+def test_records_of_a_flight_move_once_and_are_sorted_once(spark, tables, capsys):
     flight_versions.current_flights(spark, tables).explain()
-    assert capsys.readouterr().out.count("Exchange") == 1
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("- Sort [") == 1 and "Aggregate" not in plan
 
 
 def test_periods_are_read_without_another_aggregate(spark, tables, capsys):
