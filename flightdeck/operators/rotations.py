aircraft_rotations: move an aircraft's flights once to put them in order

Symptom: The query shuffled many times more data than it read.
Evidence: For 0.07 GB read, 955 MB were written to shuffles and 1,096 MB read. After repeats were dropped, flights moved again to find those that take off at once, again to find the first of each period, and again to be put in order by period.
Fix: All flights of an aircraft now move together once; flights at once and next flights are found in one sorted pass. Only aircraft with over 100,000 flights are still put in order by period, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1100 -> 764 s, shuffle 9.14 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.65 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4600 -> 3357 s, shuffle 45.27 -> 19.27 GB, spill 0.00 -> 0.00 GB, read 7.93 -> 9.88 GB, longest task 43 -> 43 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 1082 -> 740 s, shuffle 9.09 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.65 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -11,7 +11,9 @@ from flightdeck.storage import written
 
 #: Values of ``TailNum`` that name no aircraft.
 NO_AIRCRAFT = ("", "NA", "0")
-#: Minutes of flying that one task puts in order at a time.
+#: An aircraft with more flights than this is crowded: no task has to put them all in order.
+CROWDED = 100_000
+#: Minutes of flying of a crowded aircraft that one task puts in order at a time.
 PERIOD = 30 * 1440
 
 
@@ -19,38 +21,56 @@ def flown(flights: DataFrame) -> DataFrame:
     """Take-offs and landings of known aircraft, each flight once.
 
     Returns ``tail_num``, ``took_off`` and ``landed`` (moments; ``landed`` is null if unknown), ``origin``, ``dest``, and the
-    raw ``arr_delay``, ``dep_delay`` and ``late_aircraft``. Flights without a known take-off are left out, and so are flights of
-    one aircraft that take off in the same minute, as it can't have flown them all. The flights are written once and read from there, since
-    putting them in order needs them twice.
+    raw ``arr_delay``, ``dep_delay`` and ``late_aircraft``. Flights without a known take-off are left out. The flights are written
+    once and read from there, since they are counted before they are put in order.
     """
     known = flights.where(F.col("TailNum").isNotNull() & ~F.col("TailNum").isin(*NO_AIRCRAFT))
     took_off = clock_minutes("CRSDepTime") + parse_plain_int("DepDelay")
-    once = written(each_flight_once(
+    return written(each_flight_once(
         known, F.col("TailNum").alias("tail_num"), moment(took_off).alias("took_off"),
         moment(arrival_minutes(took_off, "ActualElapsedTime", "ArrTime")).alias("landed"), F.col("Origin").alias("origin"), F.col("Dest").alias("dest"),
         F.col("ArrDelay").alias("arr_delay"), F.col("DepDelay").alias("dep_delay"), F.col("LateAircraftDelay").alias("late_aircraft"),
     ), "flown").where("took_off is not null")
-    others = ("landed", "origin", "dest", "arr_delay", "dep_delay", "late_aircraft")
-    return (
-        once.groupBy("tail_num", "took_off").agg(F.count("*").alias("at_once"), F.min(F.struct(*others)).alias("flight"))
-        .where("at_once = 1").select("tail_num", "took_off", "flight.*")
-    )
 
 
 def with_next_flight(flights: DataFrame, *columns: str) -> DataFrame:
     """Add ``next``, a struct of ``columns`` of the same aircraft's next flight, or null.
 
-    ``flights`` has ``tail_num`` and ``took_off``, no pair of them twice. Flights are put in order by aircraft and period, so that no
-    aircraft has to fit in one task. The first flight of a period is also shown to the last period before it that has
-    any, where it follows the last flight.
+    ``flights`` has ``tail_num`` and ``took_off``. Flights of one aircraft that take off in the same minute are left out, as it can't have
+    flown them all. The flights of an aircraft move once, into one task, which puts them in order; those of crowded aircraft are
+    put in order by period.
+    """
+    crowded = [row.tail_num for row in flights.groupBy("tail_num").agg(F.count("*").alias("n")).where(F.col("n") > CROWDED).collect()]
+    if not crowded:
+        return _next_by_aircraft(flights, columns)
+    is_crowded = F.col("tail_num").isin(crowded)
+    return _next_by_aircraft(flights.where(~is_crowded), columns).union(_next_by_period(flights.where(is_crowded), columns))
+
+
+def _next_by_aircraft(flights: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    in_order = Window.partitionBy("tail_num").orderBy("took_off")
+    at_once = [F.col("took_off").eqNullSafe(beside("took_off").over(in_order)) for beside in (F.lag, F.lead)]
+    alone = flights.withColumn("_at_once", at_once[0] | at_once[1]).where("not _at_once").drop("_at_once")
+    return alone.withColumn("next", F.lead(F.struct(*columns)).over(in_order))
+
+
+def _next_by_period(flights: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Put flights in order by aircraft and period, so that no aircraft has to fit in one task.
+
+    Flights that take off at once are found within each task before rows move, so a period has one row a minute at most. The first
+    flight of a period is also shown to the last period before it that has any, where it follows the last flight.
     """
-    rows = flights.withColumn("_period", F.floor(F.col("took_off") / PERIOD)).withColumn("_row", F.struct(*flights.columns))
-    firsts = rows.groupBy("tail_num", "_period").agg(F.min_by("_row", "took_off").alias("_row"))
+    others = [name for name in flights.columns if name not in ("tail_num", "took_off")]
+    alone = flights.groupBy("tail_num", "took_off").agg(F.count("*").alias("at_once"), F.min(F.struct(*others)).alias("flight")).where("at_once = 1")
+    rows = alone.select("tail_num", "took_off", "flight.*").select(
+        "tail_num", F.floor(F.col("took_off") / PERIOD).alias("_period"), F.struct(*flights.columns).alias("_row")
+    )
+    firsts = rows.groupBy("tail_num", "_period").agg(F.min_by("_row", "_row.took_off").alias("_row"))
     shown = firsts.select(
         "tail_num", F.lag("_period").over(Window.partitionBy("tail_num").orderBy("_period")).alias("_period"), "_row", F.lit(True).alias("_shown")
     ).where("_period is not null")
     following = F.lead(F.struct(*(F.col(f"_row.{name}").alias(name) for name in columns))).over(
         Window.partitionBy("tail_num", "_period").orderBy("_row.took_off")
     )
-    both = rows.select("tail_num", "_period", "_row", F.lit(False).alias("_shown")).unionByName(shown)
+    both = rows.withColumn("_shown", F.lit(False)).unionByName(shown)
     return both.withColumn("next", following).where("not _shown").select("_row.*", "next")

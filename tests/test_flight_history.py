@@ -62,7 +62,9 @@ def test_a_crowded_hour_is_counted_without_its_ten_billion_pairs(spark, monkeypa
     assert [tuple(row) for row in connections.count_connections(into.union(out)).collect()] == [("A", "B", "C", n * n, n * n - kept)]
 
 
-def test_next_flight_lies_in_any_later_period(spark, monkeypatch):
+@pytest.mark.parametrize("crowded", [0, 2, 100])
+def test_next_flight_lies_in_any_later_period(spark, monkeypatch, crowded):
+    monkeypatch.setattr(rotations, "CROWDED", crowded)
     monkeypatch.setattr(rotations, "PERIOD", 100)
     times = {"N1": [5, 99, 100, 350, 351, 900], "N2": [40], "N3": [0, 1000]}
     flights = spark.createDataFrame([(tail, at, at + 10) for tail, all_ in times.items() for at in all_], "tail_num string, took_off bigint, landed bigint")
@@ -70,6 +72,23 @@ def test_next_flight_lies_in_any_later_period(spark, monkeypatch):
     assert found == {(tail, at): later for tail, all_ in times.items() for at, later in zip(all_, [*all_[1:], None])}
 
 
+@pytest.mark.parametrize("crowded", [0, 100])
+def test_flights_of_one_aircraft_at_once_are_no_next_flight(spark, monkeypatch, crowded):
+    monkeypatch.setattr(rotations, "CROWDED", crowded)
+    monkeypatch.setattr(rotations, "PERIOD", 100)
+    rows = [("N1", 5, "A"), ("N1", 99, "B"), ("N1", 99, "C"), ("N1", 99, None), ("N1", 120, None), ("N1", 300, "D"), ("N1", 300, "D"), ("N2", 99, "E")]
+    flights = spark.createDataFrame(rows, "tail_num string, took_off bigint, origin string")
+    found = rotations.with_next_flight(flights, "took_off", "origin").collect()
+    assert {(row.tail_num, row.took_off): row.next and tuple(row.next) for row in found} == {("N1", 5): (120, None), ("N1", 120): None, ("N2", 99): None}
+    assert len(found) == 3
+
+
+def test_flights_of_an_aircraft_move_once_to_be_put_in_order(spark, tables, capsys):
+    aircraft.aircraft_rotations(spark, tables).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("- Sort [") == 1
+
+
 def test_peaks_match_a_minute_by_minute_count(spark):
     rng = random.Random(2)
     stays = [(rng.choice("AB"), begins, begins + rng.choice([0, 1, 50, 700, 1440, 6000])) for begins in rng.sample(range(20_000), 60)]
