aircraft_on_ground_peaks: move only the columns that the report uses

Symptom: The query shuffled many times more data than it read.
Evidence: The largest shuffle, 183 of 407 MB for 0.07 GB read, finds repeated flights. It carried the origin and three delays of every flight, which only aircraft_rotations uses.
Fix: Each report now names the columns it needs besides the times and the destination. The ground peaks need none.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1224 -> 917 s, shuffle 8.15 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.53 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 503 -> 604 MB; at 6 GB of input CPU 5634 -> 3995 s, shuffle 43.29 -> 17.32 GB, spill 0.00 -> 0.21 GB, read 7.93 -> 9.21 GB, longest task 38 -> 35 s, peak JVM execution memory of a task 772 -> 805 MB; with hot keys, at 1 GB of input CPU 1308 -> 997 s, shuffle 8.02 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.53 GB, longest task 35 -> 35 s, peak JVM execution memory of a task 503 -> 604 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightdeck.functions.parsing import parse_plain_int
@@ -17,19 +17,18 @@ CROWDED = 100_000
 PERIOD = 30 * 1440
 
 
-def flown(flights: DataFrame) -> DataFrame:
+def flown(flights: DataFrame, *columns: Column) -> DataFrame:
     """Take-offs and landings of known aircraft, each flight once.
 
-    Returns ``tail_num``, ``took_off`` and ``landed`` (moments; ``landed`` is null if unknown), ``origin``, ``dest``, and the
-    raw ``arr_delay``, ``dep_delay`` and ``late_aircraft``. Flights without a known take-off are left out. The flights are written
-    once and read from there, since they are counted before they are put in order.
+    Returns ``tail_num``, ``took_off`` and ``landed`` (moments; ``landed`` is null if unknown), ``dest``, and ``columns`` of the
+    flights; every column moves with each flight, so ask only for those in use. Flights without a known take-off are left out. The
+    flights are written once and read from there, since they are counted before they are put in order.
     """
     known = flights.where(F.col("TailNum").isNotNull() & ~F.col("TailNum").isin(*NO_AIRCRAFT))
     took_off = clock_minutes("CRSDepTime") + parse_plain_int("DepDelay")
     return written(each_flight_once(
         known, F.col("TailNum").alias("tail_num"), moment(took_off).alias("took_off"),
-        moment(arrival_minutes(took_off, "ActualElapsedTime", "ArrTime")).alias("landed"), F.col("Origin").alias("origin"), F.col("Dest").alias("dest"),
-        F.col("ArrDelay").alias("arr_delay"), F.col("DepDelay").alias("dep_delay"), F.col("LateAircraftDelay").alias("late_aircraft"),
+        moment(arrival_minutes(took_off, "ActualElapsedTime", "ArrTime")).alias("landed"), F.col("Dest").alias("dest"), *columns,
     ), "flown").where("took_off is not null")
 
 

@@ -20,7 +20,11 @@ FLEET_SKETCH = 14
 
 def aircraft_rotations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each landing, the same aircraft's next departure if it is from that airport, and the delays of both flights."""
-    flights = with_next_flight(flown(read_table(spark, tables_dir, "flight_records")), "took_off", "origin", "dep_delay", "late_aircraft")
+    once = flown(
+        read_table(spark, tables_dir, "flight_records"), F.col("Origin").alias("origin"), F.col("ArrDelay").alias("arr_delay"),
+        F.col("DepDelay").alias("dep_delay"), F.col("LateAircraftDelay").alias("late_aircraft"),
+    )
+    flights = with_next_flight(once, "took_off", "origin", "dep_delay", "late_aircraft")
     ground = F.col("next.took_off") - F.col("landed")
     return flights.where((F.col("next.origin") == F.col("dest")) & (ground >= 0)).select(
         "tail_num", F.col("dest").alias("airport"), timestamp("landed").alias("landed"), timestamp("next.took_off").alias("took_off"),

@@ -72,6 +72,21 @@ def test_next_flight_lies_in_any_later_period(spark, monkeypatch, crowded):
     assert found == {(tail, at): later for tail, all_ in times.items() for at, later in zip(all_, [*all_[1:], None])}
 
 
+def test_peaks_keep_only_the_columns_in_use(spark, tables, monkeypatch):
+    kept = []
+    monkeypatch.setattr(rotations, "written", lambda rows, purpose: kept.append(rows.columns) or rows)
+    aircraft.aircraft_on_ground_peaks(spark, tables)
+    assert kept == [["tail_num", "took_off", "landed", "dest"]]
+
+
+def test_flights_that_differ_in_any_field_are_not_one(spark):
+    columns = (*FLIGHT_COLUMNS, "source_file")
+    first = dict.fromkeys(columns, "1") | {"Year": "2007", "TailNum": "N1"}
+    rows = [first, first, first | {"source_file": "2"}, first | {"Distance": "2"}, first | {"Distance": None}, first | {"TailNum": None}]
+    flights = spark.createDataFrame([tuple(row[c] for c in columns) for row in rows], ", ".join(f"{c} string" for c in columns))
+    assert rotations.flown(flights).count() == 3
+
+
 @pytest.mark.parametrize("crowded", [0, 100])
 def test_flights_of_one_aircraft_at_once_are_no_next_flight(spark, monkeypatch, crowded):
     monkeypatch.setattr(rotations, "CROWDED", crowded)
